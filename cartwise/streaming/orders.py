@@ -1,0 +1,148 @@
+"""Streams over landing orders: cleaned orders, profiles and daily item counts.
+
+One stateful operator keeps, per order id, the version currently in force
+(the greatest ingested_at seen).  When a newer version lands it emits a
+change: the old version with sign -1 and the new one with sign +1; older or
+identical rows emit nothing.  Each sink folds these changes into its table
+inside ``foreachBatch`` and commits the batch id together with the table
+version, so a batch that is replayed after a stop is applied only once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from cartwise.functions.baskets import clean_basket
+from cartwise.operators import profiles
+from cartwise.sources.store import TableStore
+
+ORDER_SCHEMA = ("user_id string, order_id string, order_date date, store_id string, "
+                "products array<string>, ingested_at timestamp")
+_VERSION = "user_id string, order_date date, store_id string, basket array<string>, has_basket boolean"
+STATE_SCHEMA = f"ts long, {_VERSION}"
+CHANGE_SCHEMA = f"order_id string, sign int, {_VERSION}"
+_FIELDS = ["user_id", "order_date", "store_id", "basket", "has_basket"]
+
+
+def _versions(rows: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
+    return rows.select(
+        "order_id", F.unix_micros("ingested_at").alias("ts"), "user_id", "order_date", "store_id",
+        clean_basket(F.col("products"), exclude).alias("basket"),
+        F.col("products").isNotNull().alias("has_basket"))
+
+
+def _track_versions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True)
+    newest = rows.loc[rows["ts"].idxmax()]
+    old = state.get if state.exists else None
+    if old is not None and old[0] >= newest["ts"]:
+        return
+    out = []
+    if old is not None:
+        out.append({"order_id": key[0], "sign": -1, **dict(zip(_FIELDS, old[1:]))})
+    new = {f: newest[f] for f in _FIELDS}
+    new["basket"] = None if new["basket"] is None else list(new["basket"])
+    out.append({"order_id": key[0], "sign": 1, **new})
+    state.update((int(newest["ts"]),) + tuple(new[f] for f in _FIELDS))
+    yield pd.DataFrame(out)
+
+
+def order_changes(stream: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
+    """Version changes of landing orders: (order_id, sign, user_id, order_date, store_id, basket, has_basket).
+
+    ``basket`` is the cleaned basket of that version.  State is partitioned
+    by order id across the cluster, so it grows with the number of orders
+    without passing through any one task.
+    """
+    return (_versions(stream, exclude).groupBy("order_id")
+            .applyInPandasWithState(_track_versions, CHANGE_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def _batch_applied(store: TableStore, table: str, batch_id: int) -> bool:
+    note = store.note(table)
+    return note is not None and note != "" and int(note) >= batch_id
+
+
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+CLEANED_SCHEMA = ("user_id string, order_id string, order_date date, store_id string, "
+                  "order_product_list array<string>")
+
+
+def apply_cleaned_changes(store: TableStore, table: str, changes: DataFrame, batch_id: int) -> None:
+    """Replace, insert or delete the cleaned rows of the orders a batch changed."""
+    if _batch_applied(store, table, batch_id):
+        return
+    spark = changes.sparkSession
+    current = store.read(table) if store.exists(table) else _empty(spark, CLEANED_SCHEMA)
+    new = changes.filter(F.col("sign") == 1)
+    kept = current.join(new.select("order_id"), "order_id", "left_anti")
+    fresh = new.filter(F.size("basket") > 0).select(
+        "user_id", "order_id", "order_date", "store_id", F.col("basket").alias("order_product_list"))
+    store.write(table, kept.unionByName(fresh), note=str(batch_id))
+
+
+def _fold_counts(store: TableStore, table: str, deltas: DataFrame, keys: list[str], value: str,
+                 schema: str, batch_id: int) -> None:
+    if _batch_applied(store, table, batch_id):
+        return
+    spark = deltas.sparkSession
+    current = store.read(table) if store.exists(table) else _empty(spark, schema)
+    summed = deltas.groupBy(*keys).agg(F.sum("sign").alias("_d"))
+    both = current.join(summed, keys, "full_outer")
+    out = both.select(*keys, (F.coalesce(F.col(value), F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint")
+                      .alias(value)).filter(F.col(value) != 0)
+    store.write(table, out, note=str(batch_id))
+
+
+VISITS_SCHEMA = "user_id string, store_id string, visits bigint"
+DAILY_SCHEMA = "order_date date, product string, orders bigint"
+
+
+def apply_visit_changes(store: TableStore, table: str, changes: DataFrame, batch_id: int) -> None:
+    """Fold a batch's order changes into per-user, per-store order counts."""
+    deltas = changes.select("user_id", "store_id", "sign")
+    _fold_counts(store, table, deltas, ["user_id", "store_id"], "visits", VISITS_SCHEMA, batch_id)
+
+
+def apply_daily_changes(store: TableStore, table: str, changes: DataFrame, batch_id: int) -> None:
+    """Fold a batch's order changes into counts per order date and item."""
+    deltas = (changes.filter(F.col("order_date").isNotNull() & (F.size("basket") > 0))
+              .select("order_date", F.explode("basket").alias("product"), "sign"))
+    _fold_counts(store, table, deltas, ["order_date", "product"], "orders", DAILY_SCHEMA, batch_id)
+
+
+def profiles_from_visits(visits: DataFrame) -> DataFrame:
+    """User profiles from per-store order counts."""
+    return profiles.user_profiles_from_counts(visits)
+
+
+def start_order_stream(spark: SparkSession, source: str, sink, checkpoint: str,
+                       exclude: Iterable[str] = (), max_files: int | None = None,
+                       available_now: bool = True, pattern: str | None = None):
+    """Start the change stream over Parquet files landing in folder ``source``.
+
+    ``pattern`` limits the stream to file names matching a glob.
+
+    ``sink(changes, batch_id)`` folds each micro-batch into its table.  The
+    checkpoint folder records progress and operator state; restarting with
+    the same folder resumes after the last finished batch.
+    """
+    reader = spark.readStream.schema(ORDER_SCHEMA)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    changes = order_changes(reader.parquet(source), exclude)
+    writer = (changes.writeStream.foreachBatch(lambda df, bid: sink(df, bid))
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
