@@ -34,8 +34,12 @@ OTHER_CATEGORY_PRIORITY = 99
 # below which every entry shows the highest.
 MATCH_LOW, MATCH_HIGH, MATCH_FLAT_RANGE = 60, 95, 0.001
 
-EMPTY_STRINGS = F.array().cast("array<string>")
-EMPTY_DOUBLES = F.array().cast("array<double>")
+def _empty_strings():
+    return F.array().cast("array<string>")
+
+
+def _empty_doubles():
+    return F.array().cast("array<double>")
 
 
 def latest_lookups(snapshots: DataFrame) -> DataFrame:
@@ -108,7 +112,7 @@ def user_list_recs(known: DataFrame, entries: DataFrame, k: int = 5) -> DataFram
     ``entries`` holds (request_id, pos, product, score) already resolved for
     each request.  Output: request_id, rank, product, score.
     """
-    carts = known.select("request_id", F.coalesce("cart", EMPTY_STRINGS).alias("cart"))
+    carts = known.select("request_id", F.coalesce("cart", _empty_strings()).alias("cart"))
     usable = entries.join(carts, "request_id").filter(~contains_item(F.col("cart"), F.col("product")))
     w = Window.partitionBy("request_id").orderBy("pos")
     ranked = usable.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
@@ -198,8 +202,8 @@ def _answer(requests: DataFrame, resolve, k: int) -> DataFrame:
     out = checked.select("request_id", "mode", "error", source.alias("source")).join(lists, "request_id", "left")
     from cartwise.functions.numeric import round_4dp_array
     return out.select("request_id", "mode", "source", "error",
-                      F.coalesce("products", EMPTY_STRINGS).alias("products"),
-                      F.coalesce(round_4dp_array(F.col("_scores")), EMPTY_DOUBLES).alias("scores"))
+                      F.coalesce("products", _empty_strings()).alias("products"),
+                      F.coalesce(round_4dp_array(F.col("_scores")), _empty_doubles()).alias("scores"))
 
 
 def recommend_requests(requests: DataFrame, live: DataFrame, k: int = 5) -> DataFrame:
