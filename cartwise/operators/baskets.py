@@ -206,38 +206,30 @@ def hit_rates(cases: DataFrame, rules: DataFrame, ks: tuple[int, ...] = (5,),
     One row per metric and k: hits, covered (cases with a recommendation),
     total, hit_covered (null when nothing is covered) and hit_all (0.0 when
     there are no cases).  Matching runs once for all metrics; the held-out
-    item rides along, so no join back to the cases is needed.
+    item rides along, so no join back to the cases is needed.  Every metric
+    ranks within the same partitioning by case, and one aggregate counts the
+    hits of every metric and k.
     """
-    kmax = max(ks)
+    for m in metrics:
+        if m not in METRICS:
+            raise ValueError(f"metric must be one of {METRICS}, got {m!r}")
     pairs = match_rules(cases, rules, key, "cart", metrics, carry=("added",))
     names = ["rule_score"] if len(metrics) == 1 else [f"{m}_score" for m in metrics]
     best = pairs.groupBy(key, "added", "consequent").agg(*[F.max(n).alias(n) for n in names])
-    parts = []
     for m, n in zip(metrics, names):
-        ranked = top_k_per_key(best.select(key, "added", "consequent", n), key, "consequent", n, kmax)
-        per_case = ranked.groupBy(key).agg(
-            F.min(F.when(F.col("consequent") == F.col("added"), F.col("rank"))).alias("_hit_rank"))
-        parts.append(per_case.withColumn("metric", F.lit(m)))
-    per_case = parts[0]
-    for p in parts[1:]:
-        per_case = per_case.unionByName(p)
+        w = Window.partitionBy(key).orderBy(F.col(n).desc(), F.col("consequent"))
+        best = best.withColumn(f"_r_{m}", F.row_number().over(w))
+    hit = F.col("consequent") == F.col("added")
+    per_case = best.groupBy(key).agg(*[F.min(F.when(hit, F.col(f"_r_{m}"))).alias(f"_h_{m}") for m in metrics])
+    counts = [F.count(F.when(F.col(f"_h_{m}") <= kk, 1)).alias(f"{m}|{kk}") for m in metrics for kk in ks]
+    stats = per_case.agg(F.count(F.lit(1)).alias("covered"), *counts)
+    cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(kk).alias("k"), F.col(f"`{m}|{kk}`").alias("hits"))
+                      for m in metrics for kk in ks])
     total = cases.count()
-    rows = []
-    for kk in ks:
-        rows.append(per_case.groupBy("metric").agg(
-            F.lit(kk).alias("k"),
-            F.count(F.when(F.col("_hit_rank") <= kk, 1)).alias("hits"),
-            F.count(F.lit(1)).alias("covered")))
-    stats = rows[0]
-    for r in rows[1:]:
-        stats = stats.unionByName(r)
-    grid = cases.sparkSession.createDataFrame(
-        [(m, kk) for m in metrics for kk in ks], "metric string, k int")
-    out = (grid.join(stats, ["metric", "k"], "left")
-           .select("metric", F.col("k").cast("int").alias("k"),
-                   F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
-                   F.coalesce("covered", F.lit(0)).cast("bigint").alias("covered"),
-                   F.lit(total).cast("bigint").alias("total")))
+    out = stats.select("covered", F.explode(cells).alias("_c")).select(
+        F.col("_c.metric").alias("metric"), F.col("_c.k").cast("int").alias("k"),
+        F.col("_c.hits").cast("bigint").alias("hits"), F.col("covered").cast("bigint").alias("covered"),
+        F.lit(total).cast("bigint").alias("total"))
     return out.select("*",
                       F.try_divide(F.col("hits").cast("double"), F.col("covered")).alias("hit_covered"),
                       F.coalesce(F.try_divide(F.col("hits").cast("double"), F.col("total")),

@@ -25,12 +25,11 @@ def latest_versions(orders: DataFrame, key: str = "order_id", ts: str = "ingeste
     """One row per ``key``: the row with the greatest ``ts``.
 
     Rows that share key and timestamp are identical copies, so picking any
-    one of them is exact.  ``max_by`` aggregates map-side before the shuffle,
-    which collapses re-deliveries early.
+    one of them is exact.  One hash exchange on the key and a sort within
+    each partition; rows carrying baskets never go through a map-side sort.
     """
-    cols = [c for c in orders.columns if c != key]
-    picked = orders.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(ts)).alias("_row"))
-    return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in orders.columns])
+    w = Window.partitionBy(key).orderBy(F.col(ts).desc())
+    return orders.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def drop_empty_baskets(orders: DataFrame, col: str = "products") -> DataFrame:

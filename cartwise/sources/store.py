@@ -13,6 +13,7 @@ coordinated; the later commit wins.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -32,6 +33,17 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+_last_version = 0
+
+
+def _next_version() -> int:
+    """Increasing version numbers: microseconds since the epoch, never repeated in a process."""
+    global _last_version
+    now = time.time_ns() // 1000
+    _last_version = max(now, _last_version + 1)
+    return _last_version
+
+
 class TableStore:
     """Named tables under one root folder, replaced in full on every write."""
 
@@ -75,13 +87,12 @@ class TableStore:
         ``note`` is stored in the same commit record, so it is committed
         together with the data (streams keep their last applied batch there).
         """
-        last = self._latest(name)
-        version = 1 if last is None else last["version"] + 1
-        path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        version = _next_version()
+        path = f"{self.root}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
         out = df if partitions is None else df.repartition(partitions)
         out.write.mode("errorifexists").parquet(path)
         self._append_log(name, version, path, "table", note)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(out.schema).parquet(path)
 
     def note(self, name: str) -> str | None:
         """The note committed with the newest version of ``name``, if any."""
@@ -102,9 +113,7 @@ class TableStore:
 
     def mark_done(self, task: str, note: str = "") -> None:
         """Record that a task of a multi-step job has finished."""
-        last = self._latest(task, kind="task")
-        version = 1 if last is None else last["version"] + 1
-        self._append_log(task, version, "", "task", note)
+        self._append_log(task, _next_version(), "", "task", note)
 
     def is_done(self, task: str) -> bool:
         return self._latest(task, kind="task") is not None
@@ -114,9 +123,7 @@ class TableStore:
         return f"{self.root}/{name}/m-{uuid.uuid4().hex[:12]}"
 
     def commit_model(self, name: str, path: str) -> None:
-        last = self._latest(name, kind="model")
-        version = 1 if last is None else last["version"] + 1
-        self._append_log(name, version, path, "model")
+        self._append_log(name, _next_version(), path, "model")
 
     def latest_model(self, name: str) -> str:
         last = self._latest(name, kind="model")
