@@ -64,6 +64,9 @@ SQL_FILES: dict[str, str] = {
     "search_catalog": "catalog_search",
     "list_categories": "category_order",
     "category_affinity_matrix": "category_pair_affinities",
+    "daily_item_counts": "orders_per_date_and_item",
+    "stream_daily_item_counts": "orders_per_date_and_item",
+    "holdout_link_report": "case_link_counts",
 }
 
 

@@ -44,6 +44,12 @@ def link_holdout(spark: SparkSession, tables_dir: str, store: TableStore | None
     return fz.link_holdout(cases, users, items)
 
 
+def holdout_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluation cases kept by linking, and those dropped for an unseen user or item."""
+    _, test, _, items, users = _training(spark, tables_dir)
+    return fz.holdout_link_report(prepare.holdout_last_item(test), users, items)
+
+
 def _full_model(spark: SparkSession, tables_dir: str, params: Params = inputs.DEFAULT):
     cleaned = inputs.cleaned(spark, tables_dir, params).persist()
     matrix, items, users = fz.interaction_matrix(cleaned)
