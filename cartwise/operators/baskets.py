@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.baskets import contains_item
+from cartwise.functions.joins import broadcast_if_small
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 METRICS = ("confidence", "lift")
@@ -118,9 +119,13 @@ def top_rules(rules: DataFrame, n: int = 20) -> DataFrame:
 
 
 def _rule_items(rules: DataFrame) -> DataFrame:
-    return rules.select(
+    # Rules are bounded by the support threshold and usually far fewer than
+    # carts; when their count is small enough they are shipped to every task,
+    # so popular items never become a skewed join key.
+    exploded = rules.select(
         F.explode("antecedent").alias("_item"), "antecedent",
         F.col("consequent").alias("_y"), "confidence", "lift")
+    return broadcast_if_small(exploded)
 
 
 def match_rules(carts: DataFrame, rules: DataFrame, key: str = "order_id", cart: str = "cart",
