@@ -25,11 +25,13 @@ def latest_versions(orders: DataFrame, key: str = "order_id", ts: str = "ingeste
     """One row per ``key``: the row with the greatest ``ts``.
 
     Rows that share key and timestamp are identical copies, so picking any
-    one of them is exact.  One hash exchange on the key and a sort within
-    each partition; rows carrying baskets never go through a map-side sort.
+    one of them is exact.  ``max_by`` aggregates map-side before the shuffle,
+    so even an order re-delivered a huge number of times reaches the reducer
+    as one row per task.
     """
-    w = Window.partitionBy(key).orderBy(F.col(ts).desc())
-    return orders.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    cols = [c for c in orders.columns if c != key]
+    picked = orders.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(ts)).alias("_row"))
+    return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in orders.columns])
 
 
 def drop_empty_baskets(orders: DataFrame, col: str = "products") -> DataFrame:
@@ -79,19 +81,26 @@ def dropped_orders(raw: DataFrame) -> DataFrame:
     ``redelivered`` (an extra copy of the latest version), and for a latest
     version dropped by cleaning ``null_basket``, ``empty_basket`` or
     ``no_items`` (only null elements).
+
+    Copies of a row are identical, so rows are first counted per order,
+    landing time, user and basket state; the counts aggregate map-side, and
+    the reported rows are generated from the counts.  A group of copies that
+    holds a large share of all rows is therefore never shuffled row by row.
     """
-    by_order = Window.partitionBy("order_id")
-    ranked = (raw
-              .withColumn("_latest", F.max("ingested_at").over(by_order))
-              .withColumn("_rn", F.row_number().over(by_order.orderBy(F.col("ingested_at").desc()))))
-    left = F.size(without_nulls(F.col("products")))
-    reason = (F.when(F.col("ingested_at") < F.col("_latest"), F.lit("superseded"))
-              .when(F.col("_rn") > 1, F.lit("redelivered"))
-              .when(F.col("products").isNull(), F.lit("null_basket"))
-              .when(F.size("products") == 0, F.lit("empty_basket"))
-              .when(left == 0, F.lit("no_items")))
-    return (ranked.select("order_id", "user_id", "ingested_at", reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+    b = F.col("products")
+    state = (F.when(b.isNull(), F.lit("null_basket"))
+             .when(F.size(b) == 0, F.lit("empty_basket"))
+             .when(F.size(without_nulls(b)) == 0, F.lit("no_items")))
+    groups = (raw.select("order_id", "ingested_at", "user_id", state.alias("_state"))
+              .groupBy("order_id", "ingested_at", "user_id", "_state").agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("order_id").orderBy(F.col("ingested_at").desc())
+    ranked = groups.withColumn("_rank", F.rank().over(w))
+    latest = F.col("_rank") == 1
+    superseded = F.when(~latest, F.array_repeat(F.lit("superseded"), F.col("_n").cast("int")))
+    redelivered = F.array_repeat(F.lit("redelivered"), (F.col("_n") - 1).cast("int"))
+    cleaning = F.when(F.col("_state").isNotNull(), F.array(F.col("_state"))).otherwise(F.array().cast("array<string>"))
+    reasons = F.coalesce(superseded, F.concat(redelivered, cleaning))
+    return ranked.select("order_id", "user_id", "ingested_at", F.explode(reasons).alias("reason"))
 
 
 def catalog_name_map(catalog: DataFrame) -> DataFrame:
@@ -113,10 +122,13 @@ def map_names_to_slugs(orders: DataFrame, catalog: DataFrame, col: str = "produc
     exploded = (orders.filter(F.col(col).isNotNull())
                 .select(*ORDER_KEYS, F.posexplode(col).alias("_pos", "_name"))
                 .join(names, "_name"))
-    grouped = exploded.groupBy(*ORDER_KEYS).agg(
+    # First position of each slug per order; repeated rows of one order
+    # collapse map-side here, so the list collected next holds at most one
+    # entry per distinct slug of the order.
+    firsts = exploded.groupBy(*ORDER_KEYS, "_slug").agg(F.min("_pos").alias("_pos"))
+    grouped = firsts.groupBy(*ORDER_KEYS).agg(
         F.array_sort(F.collect_list(F.struct("_pos", "_slug"))).alias("_hits"))
-    return grouped.select(*ORDER_KEYS,
-                          F.array_distinct(F.transform("_hits", lambda h: h["_slug"])).alias(out))
+    return grouped.select(*ORDER_KEYS, F.transform("_hits", lambda h: h["_slug"]).alias(out))
 
 
 def prepare_customer_orders(source: DataFrame, catalog: DataFrame,

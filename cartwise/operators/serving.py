@@ -47,9 +47,10 @@ def latest_lookups(snapshots: DataFrame) -> DataFrame:
 
     A newer version wins even when its list is null or malformed.
     """
-    w = Window.partitionBy(*LOOKUP_KEY).orderBy(F.col("published_at").desc())
-    ranked = snapshots.select(*LOOKUP_KEY, "recommendations", "published_at").withColumn("_rn", F.row_number().over(w))
-    return ranked.filter(F.col("_rn") == 1).drop("_rn")
+    # max_by combines map-side, so repeated snapshot rows collapse before the shuffle.
+    live = snapshots.groupBy(*LOOKUP_KEY).agg(
+        F.max_by(F.struct("recommendations", "published_at"), F.col("published_at")).alias("_v"))
+    return live.select(*LOOKUP_KEY, "_v.recommendations", "_v.published_at")
 
 
 def merge_lookups(live: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -124,6 +124,7 @@ def train_basket_task(spark: SparkSession, cleaned: DataFrame, catalog: DataFram
     Writes mba_train_dataset, mba_test_dataset, mba_rules,
     mba_recommendations and a rule model.
     """
+    cleaned = cleaned.persist()
     train, test = prepare.train_test(cleaned, params.train_share, params.seed)
     train = store.write("mba_train_dataset", train)
     test = store.write("mba_test_dataset", test)
@@ -138,6 +139,7 @@ def train_basket_task(spark: SparkSession, cleaned: DataFrame, catalog: DataFram
     ranks = store.write("mba_lookup_ranks", ranks)
     store.write("mba_recommendations",
                 baskets.lookup_json(ranks, "product_slug", "consequent", "rule_score", "consequent", "rule_score"))
+    cleaned.unpersist()
     return hit
 
 

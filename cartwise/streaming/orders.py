@@ -37,8 +37,13 @@ def _versions(rows: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
 
 
 def _track_versions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["ts"].idxmax()]
+    # Keep only the running newest row, so a key with very many landed
+    # copies never has all of them in memory at once.
+    newest = None
+    for rows in batches:
+        cand = rows.loc[rows["ts"].idxmax()]
+        if newest is None or cand["ts"] > newest["ts"]:
+            newest = cand
     old = state.get if state.exists else None
     if old is not None and old[0] >= newest["ts"]:
         return
