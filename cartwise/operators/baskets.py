@@ -13,7 +13,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.baskets import contains_item
 from cartwise.functions.joins import broadcast_if_small
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
@@ -142,10 +141,11 @@ def match_rules(carts: DataFrame, rules: DataFrame, key: str = "order_id", cart:
             raise ValueError(f"metric must be one of {METRICS}, got {m!r}")
     left = carts.select(key, cart, *carry, F.explode(cart).alias("_item"))
     joined = left.join(_rule_items(rules), "_item")
-    shared = F.array_intersect(F.col(cart), F.col("antecedent"))
-    kept = joined.filter((F.col("_item") == F.array_min(shared))
-                         & ~contains_item(F.col(cart), F.col("_y")))
-    i = F.size(shared)
+    # Carts hold no nulls, so plain membership is exact and stays in generated code.
+    fresh = joined.filter(~F.array_contains(F.col(cart), F.col("_y")))
+    shared = fresh.withColumn("_shared", F.array_intersect(F.col(cart), F.col("antecedent")))
+    kept = shared.filter(F.col("_item") == F.array_min("_shared"))
+    i = F.size("_shared")
     match = (i * i) / (F.size("antecedent") * F.size(cart))
     names = ["rule_score"] if len(metrics) == 1 else [f"{m}_score" for m in metrics]
     scores = [(F.col(m) * F.col("match")).alias(nm) for m, nm in zip(metrics, names)]
