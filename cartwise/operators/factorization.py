@@ -168,15 +168,19 @@ def trial_settings(trials: int, seed: int, ranks: tuple[int, int], iters: tuple[
 
 def tune_als(matrix: DataFrame, linked: DataFrame, trials: int = 20, k: int = 5, seed: int = 42,
              ranks: tuple[int, int] = (1, 100), iters: tuple[int, int] = (1, 10), reg: float = 0.1,
-             alpha: float = 1.0, weight: str = "proportion", parallelism: int = 4) -> DataFrame:
+             alpha: float = 1.0, weight: str = "proportion", parallelism: int = 4,
+             candidates: list[tuple[int, int]] | None = None) -> DataFrame:
     """Random search of rank and iterations for Hit@k; one row per trial.
 
+    ``candidates`` replaces the seeded random draws with an explicit list of
+    (rank, max_iter) settings.
+
     Each trial is one distributed fit; trials run from a few driver threads
     at once so that small fits keep the cluster busy.  The score is a
     validation score: it is measured on the cases used to choose a trial.
     """
     spark = matrix.sparkSession
-    settings = trial_settings(trials, seed, ranks, iters)
+    settings = list(candidates) if candidates else trial_settings(trials, seed, ranks, iters)
     matrix = matrix.persist()
     linked = linked.persist()
 
