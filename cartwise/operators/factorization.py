@@ -169,11 +169,13 @@ def trial_settings(trials: int, seed: int, ranks: tuple[int, int], iters: tuple[
 def tune_als(matrix: DataFrame, linked: DataFrame, trials: int = 20, k: int = 5, seed: int = 42,
              ranks: tuple[int, int] = (1, 100), iters: tuple[int, int] = (1, 10), reg: float = 0.1,
              alpha: float = 1.0, weight: str = "proportion", parallelism: int = 4,
-             candidates: list[tuple[int, int]] | None = None) -> DataFrame:
+             candidates: list[tuple[int, int]] | None = None, blocks: int | None = None) -> DataFrame:
     """Random search of rank and iterations for Hit@k; one row per trial.
 
     ``candidates`` replaces the seeded random draws with an explicit list of
-    (rank, max_iter) settings.
+    (rank, max_iter) settings.  ``blocks`` defaults to about two ALS blocks
+    per core available to each concurrent trial, so that parallel trials
+    share the cluster without queueing many small tasks.
 
     Each trial is one distributed fit; trials run from a few driver threads
     at once so that small fits keep the cluster busy.  The score is a
@@ -181,12 +183,14 @@ def tune_als(matrix: DataFrame, linked: DataFrame, trials: int = 20, k: int = 5,
     """
     spark = matrix.sparkSession
     settings = list(candidates) if candidates else trial_settings(trials, seed, ranks, iters)
+    if blocks is None:
+        blocks = max(2, 2 * spark.sparkContext.defaultParallelism // max(1, parallelism))
     matrix = matrix.persist()
     linked = linked.persist()
 
     def run(item):
         trial, (rank, max_iter) = item
-        model = fit_als(matrix, rank, max_iter, reg, alpha, seed, weight)
+        model = fit_als(matrix, rank, max_iter, reg, alpha, seed, weight, blocks)
         return trial, rank, max_iter, model_hit_rate(model, linked, k)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
