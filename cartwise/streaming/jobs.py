@@ -25,7 +25,8 @@ def _sink_store(spark: SparkSession, name: str) -> TableStore:
 def _run_orders(spark: SparkSession, tables_dir: str, name: str, apply) -> TableStore:
     store = _sink_store(spark, name)
     q = so.start_order_stream(spark, tables_dir, lambda df, bid: apply(store, name, df, bid),
-                              scratch_path(spark, f"stream-{name}"), pattern="raw_orders.parquet")
+                              scratch_path(spark, f"stream-{name}"), pattern="raw_orders.parquet",
+                              versions=(store, "order_versions"))
     q.awaitTermination()
     return store
 

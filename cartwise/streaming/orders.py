@@ -1,8 +1,11 @@
 """Streams over landing orders: cleaned orders, profiles and daily item counts.
 
-One stateful operator keeps, per order id, the version currently in force
-(the greatest ingested_at seen).  When a newer version lands it emits a
-change: the old version with sign -1 and the new one with sign +1; older or
+The version currently in force for each order id (the greatest ingested_at
+seen) is tracked either in a versions table of the store (the default, all
+JVM-side: each micro-batch is reduced to its latest row per order and
+compared with the stored versions by a join) or in Spark's state store by a
+Pandas stateful function.  When a newer version lands, a change is emitted:
+the old version with sign -1 and the new one with sign +1; older or
 identical rows emit nothing.  Each sink folds these changes into its table
 inside ``foreachBatch`` and commits the batch id together with the table
 version, so a batch that is replayed after a stop is applied only once.
@@ -19,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cartwise.functions.baskets import clean_basket
 from cartwise.operators import profiles
+from cartwise.operators.prepare import latest_versions
 from cartwise.sources.store import TableStore
 
 ORDER_SCHEMA = ("user_id string, order_id string, order_date date, store_id string, "
@@ -130,12 +134,47 @@ def profiles_from_visits(visits: DataFrame) -> DataFrame:
     return profiles.user_profiles_from_counts(visits)
 
 
+VERSIONS_SCHEMA = f"order_id string, ts long, {_VERSION}"
+
+
+def _as_changes(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.select("order_id", F.lit(sign).alias("sign"), *_FIELDS)
+
+
+def fold_with_versions(store: TableStore, versions: str, sink, batch: DataFrame, batch_id: int,
+                       exclude: Iterable[str] = ()) -> None:
+    """Turn a micro-batch of landed rows into version changes against the stored versions.
+
+    The sink is applied first and the versions table second, each committed
+    with the batch id; a batch replayed after a stop between the two
+    recomputes the same changes, skips the sink and finishes the versions.
+    """
+    spark = batch.sparkSession
+    batch = batch.persist()
+    latest = _versions(latest_versions(batch), exclude)
+    current = store.read(versions) if store.exists(versions) else _empty(spark, VERSIONS_SCHEMA)
+    known = current.select("order_id", F.col("ts").alias("_old_ts"))
+    newer = (latest.join(known, "order_id", "left")
+             .filter(F.col("_old_ts").isNull() | (F.col("ts") > F.col("_old_ts"))).drop("_old_ts"))
+    newer = newer.persist()
+    replaced = current.join(newer.select("order_id"), "order_id", "left_semi")
+    sink(_as_changes(newer, 1).unionByName(_as_changes(replaced, -1)), batch_id)
+    if not _batch_applied(store, versions, batch_id):
+        kept = current.join(newer.select("order_id"), "order_id", "left_anti")
+        store.write(versions, kept.unionByName(newer.select(*kept.columns)), note=str(batch_id))
+    newer.unpersist()
+    batch.unpersist()
+
+
 def start_order_stream(spark: SparkSession, source: str, sink, checkpoint: str,
                        exclude: Iterable[str] = (), max_files: int | None = None,
-                       available_now: bool = True, pattern: str | None = None):
+                       available_now: bool = True, pattern: str | None = None,
+                       versions: tuple[TableStore, str] | None = None):
     """Start the change stream over Parquet files landing in folder ``source``.
 
-    ``pattern`` limits the stream to file names matching a glob.
+    ``pattern`` limits the stream to file names matching a glob.  With
+    ``versions`` = (store, table) the current versions live in that table;
+    without it they live in the stream's state store.
 
     ``sink(changes, batch_id)`` folds each micro-batch into its table.  The
     checkpoint folder records progress and operator state; restarting with
@@ -146,8 +185,13 @@ def start_order_stream(spark: SparkSession, source: str, sink, checkpoint: str,
         reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    changes = order_changes(reader.parquet(source), exclude)
-    writer = (changes.writeStream.foreachBatch(lambda df, bid: sink(df, bid))
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    rows = reader.parquet(source)
+    if versions is not None:
+        store, table = versions
+        writer = rows.writeStream.foreachBatch(
+            lambda df, bid: fold_with_versions(store, table, sink, df, bid, exclude))
+    else:
+        writer = order_changes(rows, exclude).writeStream.foreachBatch(lambda df, bid: sink(df, bid))
+    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

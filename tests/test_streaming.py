@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from cartwise.operators import prepare, profiles
 from cartwise.sources.store import TableStore
 from cartwise.streaming import orders as so
@@ -37,13 +39,15 @@ def land_in_files(spark, df, folder, pieces=4):
     return [f"{folder}/part{i}" for i in range(pieces)]
 
 
-def run_stream(spark, source, store, table, apply, ckpt):
+def run_stream(spark, source, store, table, apply, ckpt, in_table=False):
+    versions = (store, f"{table}_versions") if in_table else None
     q = so.start_order_stream(spark, source, lambda df, bid: apply(store, table, df, bid), ckpt,
-                              max_files=1, pattern="*.parquet")
+                              max_files=1, pattern="*.parquet", versions=versions)
     q.awaitTermination()
 
 
-def test_clean_orders_stream_resumes_after_stop(spark):
+@pytest.mark.parametrize("in_table", [False, True])
+def test_clean_orders_stream_resumes_after_stop(spark, in_table):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     raw = landed(spark)
     staged = land_in_files(spark, raw, f"{base}/staged")
@@ -57,20 +61,21 @@ def test_clean_orders_stream_resumes_after_stop(spark):
             if f.endswith(".parquet"):
                 os.link(os.path.join(part, f), os.path.join(source, f"p{i}-{f}"))
         if i in (1, 3):
-            run_stream(spark, source, store, "cleaned", so.apply_cleaned_changes, ckpt)
+            run_stream(spark, source, store, "cleaned", so.apply_cleaned_changes, ckpt, in_table)
     got = sorted((r["order_id"], r["order_product_list"]) for r in store.read("cleaned").collect())
     want = sorted((r["order_id"], r["order_product_list"]) for r in prepare.prepare_orders(raw).collect())
     assert got == want == [("o1", ["a"]), ("o3", ["c"]), ("o4", ["a", "c"])]
 
 
-def test_profile_and_daily_count_streams(spark):
+@pytest.mark.parametrize("in_table", [False, True])
+def test_profile_and_daily_count_streams(spark, in_table):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     raw = landed(spark)
     source = f"{base}/landing"
     raw.orderBy("ingested_at").repartition(3).write.parquet(source)
     store = TableStore(spark, f"{base}/store")
-    run_stream(spark, source, store, "visits", so.apply_visit_changes, f"{base}/c1")
-    run_stream(spark, source, store, "daily", so.apply_daily_changes, f"{base}/c2")
+    run_stream(spark, source, store, "visits", so.apply_visit_changes, f"{base}/c1", in_table)
+    run_stream(spark, source, store, "daily", so.apply_daily_changes, f"{base}/c2", in_table)
     got = sorted(map(tuple, so.profiles_from_visits(store.read("visits")).collect()))
     want = sorted(map(tuple, profiles.user_profiles(prepare.latest_versions(raw)).collect()))
     assert got == want
