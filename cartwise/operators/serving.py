@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.baskets import contains_item, first_occurrences, has_items
 from cartwise.functions.joins import broadcast_if_small
-from cartwise.functions.numeric import round_4dp
+from cartwise.functions.numeric import round_4dp_array
 
 LOOKUP_KEY = ["lookup_kind", "lookup_key"]
 
@@ -137,15 +137,21 @@ def merged_item_recs(anonymous: DataFrame, entries: DataFrame, k: int = 5) -> Da
     return ranked.select("request_id", F.col("rank").cast("int"), "product", "score")
 
 
+def _requested_at(requests: DataFrame):
+    if "requested_at" in requests.columns:
+        return F.col("requested_at")
+    return F.lit(None).cast("timestamp").alias("requested_at")
+
+
 def _user_keys(known: DataFrame) -> DataFrame:
     return known.select("request_id", F.lit("user").alias("lookup_kind"),
-                        F.col("user_id").alias("lookup_key"), "requested_at")
+                        F.col("user_id").alias("lookup_key"), _requested_at(known))
 
 
 def _item_keys(anonymous: DataFrame) -> DataFrame:
     return anonymous.select("request_id", F.lit("item").alias("lookup_kind"),
                             F.explode(first_occurrences(F.col("cart"))).alias("lookup_key"),
-                            "requested_at").filter(F.col("lookup_key").isNotNull())
+                            _requested_at(anonymous)).filter(F.col("lookup_key").isNotNull())
 
 
 def entries_for_requests(keys: DataFrame, entries: DataFrame) -> DataFrame:
@@ -173,16 +179,14 @@ def entries_as_of(keys: DataFrame, snapshots: DataFrame) -> DataFrame:
 def known_user_recs(requests: DataFrame, entries: DataFrame, k: int = 5) -> DataFrame:
     """Known-user requests answered from live user lists (``parse_lookup`` rows)."""
     known = known_requests(requests)
-    resolved = entries_for_requests(_user_keys(known.withColumn("requested_at", F.lit(None))),
-                                    entries.filter(F.col("lookup_kind") == "user"))
+    resolved = entries_for_requests(_user_keys(known), entries.filter(F.col("lookup_kind") == "user"))
     return user_list_recs(known, resolved, k)
 
 
 def cart_merge_recs(requests: DataFrame, entries: DataFrame, k: int = 5) -> DataFrame:
     """Anonymous requests answered by summing the live lists of their cart items."""
     anon = anonymous_requests(requests)
-    resolved = entries_for_requests(_item_keys(anon.withColumn("requested_at", F.lit(None))),
-                                    entries.filter(F.col("lookup_kind") == "item"))
+    resolved = entries_for_requests(_item_keys(anon), entries.filter(F.col("lookup_kind") == "item"))
     return merged_item_recs(anon, resolved, k)
 
 
@@ -201,7 +205,6 @@ def _answer(requests: DataFrame, resolve, k: int) -> DataFrame:
     source = (F.when(F.col("error").isNotNull(), F.lit(None).cast("string"))
               .when(F.col("mode") == "known", F.lit("als")).otherwise(F.lit("mba")))
     out = checked.select("request_id", "mode", "error", source.alias("source")).join(lists, "request_id", "left")
-    from cartwise.functions.numeric import round_4dp_array
     return out.select("request_id", "mode", "source", "error",
                       F.coalesce("products", _empty_strings()).alias("products"),
                       F.coalesce(round_4dp_array(F.col("_scores")), _empty_doubles()).alias("scores"))

@@ -112,8 +112,8 @@ def save_and_reload_rules(spark: SparkSession, tables_dir: str, store: TableStor
     m = inputs.mine(spark, tables_dir)
     hit = _hit_summary(prepare.holdout_last_item(m.test), m.rules, p.k, p.metric)
     params = {"min_count": m.min_count, "min_confidence": p.min_confidence, "k": p.k, "metric": p.metric}
-    path = save_rule_model(store, m.rules, params, hit)
-    rules, _ = load_rule_model(spark, store.latest_model("rule_model") or path)
+    save_rule_model(store, m.rules, params, hit)
+    rules, _ = load_rule_model(spark, store.latest_model("rule_model"))
     return rules.select(*baskets.RULE_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import factorization as fz, prepare, profiles, serving
+from cartwise.operators import profiles, serving
 from cartwise.plans import inputs
 from cartwise.sources.store import TableStore, default_store
 
