@@ -61,3 +61,22 @@ def test_model_roundtrip(spark, tmp_path):
 def test_trials_are_seeded():
     assert fz.trial_settings(5, 42, (1, 100), (1, 10)) == fz.trial_settings(5, 42, (1, 100), (1, 10))
     assert all(1 <= r <= 100 and 1 <= i <= 10 for r, i in fz.trial_settings(20, 7, (1, 100), (1, 10)))
+
+
+def test_recommendations_reach_frequent_buyers_favourites(spark, sf001):
+    from pyspark.sql import Window
+
+    from cartwise.operators import prepare
+    from cartwise.plans import inputs, user_jobs
+
+    recs = user_jobs.recommend_all_users(spark, sf001)
+    cleaned = inputs.cleaned(spark, sf001)
+    assert recs.select("user_id").distinct().count() == cleaned.select("user_id").distinct().count()
+    assert recs.groupBy("user_id").agg(F.countDistinct("product").alias("n")).filter("n > 5").count() == 0
+    heavy = cleaned.groupBy("user_id").count().filter("count >= 20").select("user_id")
+    w = Window.partitionBy("user_id").orderBy(F.desc("item_order_count"), "product_slug")
+    top3 = (prepare.user_item_ratings(cleaned).withColumn("rn", F.row_number().over(w)).filter("rn <= 3")
+            .select("user_id", F.col("product_slug").alias("product")))
+    reached = recs.join(top3, ["user_id", "product"]).select("user_id").distinct()
+    n = heavy.count()
+    assert n > 0 and heavy.join(reached, "user_id").count() / n >= 0.4
