@@ -37,6 +37,7 @@ SQL_FILES: dict[str, str] = {
     "compare_rule_metrics": "rule_metric_hit_rates",
     "item_lookup": "product_next_items_json",
     "train_basket_model": "product_next_items",
+    "predict_carts": "cart_predictions",
     "index_users": "user_ids",
     "index_items": "item_ids",
     "interaction_matrix": "training_matrix",
