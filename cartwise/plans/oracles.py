@@ -38,6 +38,7 @@ SQL_FILES: dict[str, str] = {
     "item_lookup": "product_next_items_json",
     "train_basket_model": "product_next_items",
     "predict_carts": "cart_predictions",
+    "serving_vs_offline_overlap": "offline_online_overlap",
     "index_users": "user_ids",
     "index_items": "item_ids",
     "interaction_matrix": "training_matrix",
