@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.llm import benchmark_leaks, extendible_shards, line_spread, source_mixing
+from cartwise.llm import benchmark_leaks, extendible_shards, line_spread, parity_join, source_mixing
 from cartwise.sources.tables import read_table
 
 # Relative weights of the sources, given out in turn; a document is repeated at most three times.
@@ -35,3 +35,8 @@ def benchmark_leaks_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of each document under a byte limit per shard."""
     return extendible_shards.assign_shards(documents(spark, tables_dir), SHARD_BYTES)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.85 of their four-word shingles."""
+    return parity_join.near_duplicates(documents(spark, tables_dir), similarity=0.85, width=4)
