@@ -9,10 +9,9 @@ Sets with a Jaccard similarity of at least ``t`` differ in at most
 *Candidates.*  Sets are put in bands of similar size.  Within a band, sketches
 are cut into more than ``D`` segments, so similar sets agree in whole segments
 (the pigeonhole principle), and an equi-join on segments finds every pair.  A
-segment is kept as the XOR of its elements' 64-bit hashes.  Segments with a
-single element say little and would gather strangers, so they are left out;
-where too few remain for the guarantee, a set also takes part in a join with
-another way of cutting.
+segment is kept as the XOR of its elements' 64-bit hashes.  Segments with few
+elements say little and would gather strangers, so there are half as many
+again as needed, and only the fullest ones of a set take part.
 
 *Verification.*  Sets that meet in segments form clusters.  Clusters are
 compared in blocks of bounded size: packed sketches rule out most pairs, the
@@ -39,8 +38,6 @@ from cartwise.llm.shingles import WordHashes, mixed, shingle_set
 BAND_GROWTH = 1.5
 # An odd 64-bit constant that spreads consecutive numbers.
 GOLDEN = 0x9E3779B97F4A7C15
-# Segments with fewer elements than this do not take part in the join.
-LEAST_ELEMENTS = 2
 # Shingles compared at once in one block of a cluster.
 BLOCK_SHINGLES = 1_000_000
 # Ids of candidate documents are shipped to every task up to this many.
@@ -52,24 +49,32 @@ def most_different(sizes: int, similarity: float) -> int:
     return int((1 - similarity) / (1 + similarity) * sizes + 1e-9)
 
 
+def _next_edge(edge: int) -> int:
+    return max(edge + 4, int(edge * BAND_GROWTH))
+
+
 def band_edges(largest: int) -> list[int]:
-    """First size of each band, up to a band that holds ``largest``."""
+    """First size of each band, up to the one that follows the band of ``largest``."""
     edges = [1]
     while edges[-1] <= largest:
-        edges.append(max(edges[-1] + 4, int(edges[-1] * BAND_GROWTH)))
+        edges.append(_next_edge(edges[-1]))
     return edges
 
 
-def _segments(shingles: np.ndarray, band: int, cut: int, n_segments: int) -> tuple[np.ndarray, int]:
-    """Keys of the usable segments of one set, and how many are not usable."""
-    salt = band * 1009 + cut + 1
-    values = mixed(shingles + np.uint64(salt * GOLDEN % 2**64))
+def _strongest_segments(shingles: np.ndarray, band: int, differ: int) -> np.ndarray:
+    """Keys of the ``differ + 1`` segments with the most elements.
+
+    Of ``m`` segments, similar sets agree in ``m - differ``.  The fullest of
+    those is among the ``differ + 1`` fullest of either set, because a segment
+    that agrees also ranks by the same number and value on both sides.
+    """
+    n_segments = differ + 1 + (differ + 1) // 2
+    values = mixed(shingles + np.uint64((band + 1) * GOLDEN % 2**64))
     place = ((values >> np.uint64(32)) * np.uint64(n_segments) >> np.uint64(32)).astype(np.int64)
     parity = np.zeros(n_segments, np.uint64)
     np.bitwise_xor.at(parity, place, values)
-    usable = np.flatnonzero(np.bincount(place, minlength=n_segments) >= LEAST_ELEMENTS)
-    keys = mixed(parity[usable] + (np.uint64(salt << 24) + usable.astype(np.uint64)) * np.uint64(GOLDEN))
-    return keys, n_segments - len(usable)
+    keys = mixed(parity + np.uint64(band << 32) + np.arange(n_segments, dtype=np.uint64) * np.uint64(GOLDEN))
+    return keys[np.lexsort((keys, np.bincount(place, minlength=n_segments)))[-differ - 1:]]
 
 
 def join_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
@@ -79,22 +84,14 @@ def join_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
         return shingles
     edges = band_edges(n)
     home = len(edges) - 2
-    last = lambda band: max(edges[band] + 4, int(edges[band] * BAND_GROWTH)) - 1
-    out = []
+    edges.append(_next_edge(edges[-1]))
+    out = [shingles[:0]]
     # A set also visits the next band if its larger partners can lie there.
     for band in (home, home + 1):
-        if band > home and n < similarity * edges[band]:
-            continue
-        differ = most_different(2 * last(band), similarity)
-        if differ == 0:
-            continue
-        n_segments = differ + 2 + differ // 6
-        for cut in range(64):
-            keys, unusable = _segments(shingles, band, cut, n_segments)
-            out.append(keys)
-            if unusable < n_segments - differ:
-                break
-    return np.concatenate(out) if out else shingles[:0]
+        differ = most_different(2 * (edges[band + 1] - 1), similarity)
+        if differ > 0 and (band == home or n >= similarity * edges[band]):
+            out.append(_strongest_segments(shingles, band, differ))
+    return np.concatenate(out)
 
 
 def _node(shingles: np.ndarray) -> int | None:
