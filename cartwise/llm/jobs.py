@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.llm import benchmark_leaks, extendible_shards, line_spread, parity_join, source_mixing
+from cartwise.llm import benchmark_leaks, extendible_shards, line_spread, parity_join, source_mixing, toxicity
 from cartwise.sources.tables import read_table
 
 # Relative weights of the sources, given out in turn; a document is repeated at most three times.
@@ -40,3 +40,8 @@ def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.85 of their four-word shingles."""
     return parity_join.near_duplicates(documents(spark, tables_dir), similarity=0.85, width=4)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    return toxicity.toxicity_scores(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
