@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.llm import benchmark_leaks, extendible_shards, line_spread, parity_join, source_mixing, toxicity
+from cartwise.llm import benchmark_leaks, extendible_shards, line_spread, parity_join, source_mixing, token_files, toxicity
 from cartwise.sources.tables import read_table
 
 # Relative weights of the sources, given out in turn; a document is repeated at most three times.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3.0
+# A tokenizer file in the folder that TOKENIZER_DIR names, and the id that ends each document.
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
 SHARD_BYTES = 16 * 1024 * 1024
 
 
@@ -45,3 +50,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability that each document is toxic."""
     return toxicity.toxicity_scores(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the documents as compressed token files and lists what the files hold."""
+    return token_files.token_files(documents(spark, tables_dir), tokenizer_path(), END_ID)
