@@ -10,10 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.functions.session import scratch_path
-from cartwise.llm import benchmark_leaks, jobs, source_mixing
+from cartwise.llm import benchmark_leaks, jobs, parity_join, source_mixing, token_files, toxicity
 from cartwise.sources.tables import read_table
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that the toxicity grammar does not reject."""
+    return toxicity.drop_toxic(docs, read_table(spark, tables_dir, "labels"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return parity_join.drop_near_duplicates(docs)
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     return benchmark_leaks.remove_leaked(docs, read_table(spark, tables_dir, "benchmark"))
@@ -24,9 +34,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return source_mixing.mix_documents(docs, jobs.SOURCE_WEIGHTS, jobs.MAX_EPOCHS)
 
 
+def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token files of the corpus, and what they hold of each document."""
+    return token_files.token_files(docs, jobs.tokenizer_path(), jobs.END_ID)
+
+
 STAGES = [
+    ("toxicity filter", drop_toxic),
+    ("near-duplicate removal", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_leaks),
     ("source mixing", mix_sources),
+    ("token files", write_tokens),
 ]
 
 
