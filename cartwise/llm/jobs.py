@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.llm import benchmark_leaks, extendible_shards, line_spread, parity_join, source_mixing, token_files, toxicity
+from cartwise.llm import benchmark_leaks, extendible_shards, line_spread, parity_join, quality_outliers, source_mixing, token_files, toxicity
 from cartwise.sources.tables import read_table
 
 # Relative weights of the sources, given out in turn; a document is repeated at most three times.
@@ -59,3 +59,8 @@ def tokenizer_path() -> str:
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the documents as compressed token files and lists what the files hold."""
     return token_files.token_files(documents(spark, tables_dir), tokenizer_path(), END_ID)
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules."""
+    return quality_outliers.judge_quality(documents(spark, tables_dir))

@@ -36,7 +36,11 @@ class WordHashes(dict):
         ``bytes.split`` parts at ASCII white space only, which is what a word
         is delimited by here.
         """
-        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+        return self.of_bytes((text or "").encode("utf-8", "surrogatepass").lower())
+
+    def of_bytes(self, data: bytes) -> np.ndarray:
+        """Hashes of the words of UTF-8 encoded text."""
+        words = data.split()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
