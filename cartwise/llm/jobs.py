@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.llm import benchmark_leaks, extendible_shards, line_spread, parity_join, quality_outliers, source_mixing, token_files, toxicity
+from cartwise.llm import benchmark_leaks, extendible_shards, language_id, line_spread, parity_join, quality_outliers, source_mixing, token_files, toxicity
 from cartwise.sources.tables import read_table
 
 # Relative weights of the sources, given out in turn; a document is repeated at most three times.
@@ -64,3 +64,8 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules."""
     return quality_outliers.judge_quality(documents(spark, tables_dir))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document."""
+    return language_id.identify_languages(documents(spark, tables_dir))
