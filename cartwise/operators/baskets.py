@@ -191,13 +191,15 @@ def predict_carts(requests: DataFrame, rules: DataFrame, k: int = 5, metric: str
     """
     req = requests.select(key, as_clean_cart(F.col(cart)).alias("cart"))
     distinct_carts = (req.filter(F.size("cart") > 0).select("cart").distinct()
-                      .withColumn("_cid", F.xxhash64("cart")))
+                      .withColumn("_cid", F.to_json("cart")))
     recs = recommend_for_carts(distinct_carts, rules, k, metric, key="_cid", cart="cart")
     lists = ranked_lists(recs, "_cid", "consequent", "rule_score")
     per_cart = distinct_carts.join(lists, "_cid").select("cart", "recommendations", "rule_score")
     empty_s = F.array().cast("array<string>")
     empty_d = F.array().cast("array<double>")
-    out = req.join(per_cart, "cart", "left")
+    filled = req.filter(F.size("cart") > 0).join(per_cart, "cart", "left")
+    bare = req.filter(F.size("cart") == 0).select(key, "cart", empty_s.alias("recommendations"), empty_d.alias("rule_score"))
+    out = filled.select(*bare.columns).unionByName(bare)
     return out.select(key, "cart",
                       F.coalesce("recommendations", empty_s).alias("recommendations"),
                       F.coalesce("rule_score", empty_d).alias("rule_score"))

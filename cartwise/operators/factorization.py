@@ -100,15 +100,28 @@ def holdout_link_report(cases: DataFrame, users: DataFrame, items: DataFrame) ->
         F.count(F.when(F.col("_u").isNotNull() & F.col("_i").isNull(), 1)).alias("unseen_item"))
 
 
+# Ratings that one block of a fit should hold at most.
+RATINGS_PER_BLOCK = 1_000_000
+
+
+def als_blocks(matrix: DataFrame, share: float = 1.0) -> int:
+    """Blocks for a fit: enough to hold the ratings, and to busy the given share of the cluster."""
+    cores = matrix.sparkSession.sparkContext.defaultParallelism
+    return max(2, int(cores * share), -(-matrix.count() // RATINGS_PER_BLOCK))
+
+
 def fit_als(matrix: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
             alpha: float = 1.0, seed: int = 42, weight: str = "proportion",
             blocks: int | None = None) -> ALSModel:
-    """Implicit-feedback ALS on the matrix, weighted by share (or raw count)."""
+    """Implicit-feedback ALS on the matrix, weighted by share (or raw count).
+
+    ``blocks`` defaults to what the size of the matrix and the cluster call for.
+    """
     rating = {"proportion": "proportion_of_orders", "count": "historical_ordered_amount"}[weight]
     als = ALS(userCol="user_id_int", itemCol="item_id", ratingCol=rating, rank=rank, maxIter=max_iter,
               regParam=reg, alpha=alpha, implicitPrefs=True, coldStartStrategy="drop", seed=seed)
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    blocks = blocks or als_blocks(matrix)
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return als.fit(matrix.select("user_id_int", "item_id", F.col(rating).cast("float")))
 
 
@@ -183,10 +196,9 @@ def tune_als(matrix: DataFrame, linked: DataFrame, trials: int = 20, k: int = 5,
     """
     spark = matrix.sparkSession
     settings = list(candidates) if candidates else trial_settings(trials, seed, ranks, iters)
-    if blocks is None:
-        blocks = max(2, 2 * spark.sparkContext.defaultParallelism // max(1, parallelism))
     matrix = matrix.persist()
     linked = linked.persist()
+    blocks = blocks or als_blocks(matrix, 2 / max(1, parallelism))
 
     def run(item):
         trial, (rank, max_iter) = item

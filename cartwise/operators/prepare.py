@@ -65,13 +65,18 @@ def clean_orders(orders: DataFrame, exclude: Iterable[str] = (), col: str = "pro
     column is renamed ``order_product_list``.
     """
     basket = clean_basket(F.col(col), exclude)
-    out = orders.select(*ORDER_KEYS, basket.alias("order_product_list"))
+    out = orders.select(*[c for c in ORDER_KEYS if c in orders.columns], basket.alias("order_product_list"))
     return out.filter(F.size("order_product_list") > 0)
 
 
 def prepare_orders(raw: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
-    """Cleaned orders: the latest version of each order, its basket cleaned."""
-    return clean_orders(latest_versions(raw), exclude)
+    """Cleaned orders: the latest version of each order, its basket cleaned.
+
+    A table without landing times has no versions; there, equal rows are one
+    order and all others stay.
+    """
+    current = latest_versions(raw) if "ingested_at" in raw.columns else raw.distinct()
+    return clean_orders(current, exclude)
 
 
 def dropped_orders(raw: DataFrame) -> DataFrame:

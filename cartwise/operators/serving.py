@@ -67,7 +67,9 @@ def parse_entries(lookups: DataFrame, keep: Iterable[str] = LOOKUP_KEY) -> DataF
     give no rows.
     """
     keep = list(keep)
-    parsed = lookups.select(*keep, F.from_json("recommendations", ENTRY_SCHEMA).alias("_l"))
+    # Spark would read a lone object as a list of one.
+    is_list = F.col("recommendations").rlike(r"^\s*\[")
+    parsed = lookups.select(*keep, F.when(is_list, F.from_json("recommendations", ENTRY_SCHEMA)).alias("_l"))
     exploded = parsed.select(*keep, F.posexplode("_l").alias("_p", "_e"))
     return exploded.select(
         *keep, (F.col("_p") + 1).cast("int").alias("pos"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwise.config import Params
 from cartwise.functions.baskets import has_items
+from cartwise.functions.session import stored
 from cartwise.operators import baskets, prepare, serving
 from cartwise.plans import inputs
 from cartwise.sources.store import TableStore, default_store
@@ -84,12 +85,12 @@ def predict_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def save_rule_model(store: TableStore, rules: DataFrame, params: dict, hit: dict) -> str:
     """Store rules with their parameters and Hit@k as one model folder; returns its path."""
-    path = store.model_path("rule_model")
+    path = store.new_folder("rule_model")
     spark = rules.sparkSession
     rules.write.parquet(f"{path}/rules")
     meta = {**params, **hit}
     spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string").coalesce(1).write.text(f"{path}/meta")
-    store.commit_model("rule_model", path)
+    store.point("rule_model", path=path)
     return path
 
 
@@ -113,7 +114,7 @@ def save_and_reload_rules(spark: SparkSession, tables_dir: str, store: TableStor
     hit = _hit_summary(prepare.holdout_last_item(m.test), m.rules, p.k, p.metric)
     params = {"min_count": m.min_count, "min_confidence": p.min_confidence, "k": p.k, "metric": p.metric}
     save_rule_model(store, m.rules, params, hit)
-    rules, _ = load_rule_model(spark, store.latest_model("rule_model"))
+    rules, _ = load_rule_model(spark, store.path("rule_model"))
     return rules.select(*baskets.RULE_COLUMNS)
 
 
@@ -124,13 +125,12 @@ def train_basket_task(spark: SparkSession, cleaned: DataFrame, catalog: DataFram
     Writes mba_train_dataset, mba_test_dataset, mba_rules,
     mba_recommendations and a rule model.
     """
-    cleaned = cleaned.persist()
     train, test = prepare.train_test(cleaned, params.train_share, params.seed)
     train = store.write("mba_train_dataset", train)
     test = store.write("mba_test_dataset", test)
     n = train.count()
     min_count = params.min_count(n)
-    itemsets = baskets.frequent_itemsets(train, min_count, n)
+    itemsets = stored(baskets.frequent_itemsets(train, min_count, n), "itemsets")
     rules = store.write("mba_rules", baskets.rules_from_itemsets(itemsets, n, params.min_confidence))
     hit = _hit_summary(prepare.holdout_last_item(test), rules, params.k, params.metric)
     save_rule_model(store, rules, {"min_count": min_count, "min_confidence": params.min_confidence,
@@ -139,14 +139,13 @@ def train_basket_task(spark: SparkSession, cleaned: DataFrame, catalog: DataFram
     ranks = store.write("mba_lookup_ranks", ranks)
     store.write("mba_recommendations",
                 baskets.lookup_json(ranks, "product_slug", "consequent", "rule_score", "consequent", "rule_score"))
-    cleaned.unpersist()
     return hit
 
 
 def train_basket_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """The market-basket job; returns the published lookup in long form."""
     store = store or default_store(spark)
-    train_basket_task(spark, inputs.cleaned(spark, tables_dir), inputs.catalog(spark, tables_dir), store)
+    train_basket_task(spark, stored(inputs.cleaned(spark, tables_dir), "cleaned-orders"), inputs.catalog(spark, tables_dir), store)
     return store.read("mba_lookup_ranks").select("product_slug", "rank", "consequent", "rule_score")
 
 

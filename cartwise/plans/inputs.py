@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.config import Params
+from cartwise.functions.session import stored
 from cartwise.operators import baskets, prepare
 from cartwise.sources.tables import load_orders, read_table
 
@@ -55,15 +56,14 @@ class Mined:
 def mine(spark: SparkSession, tables_dir: str, params: Params = DEFAULT) -> Mined:
     """Split the cleaned orders and mine rules from the training part.
 
-    The training split and the itemsets are persisted: both are read several
-    times (counting, mining, rules) and are small next to the raw orders.
+    What is read several times (by counting, mining and the rules) is stored once.
     """
     train, test = prepare.train_test(cleaned(spark, tables_dir, params), params.train_share, params.seed)
-    train = train.persist()
+    train = stored(train, "training-orders")
     n = train.count()
     min_count = params.min_count(n)
-    itemsets = baskets.frequent_itemsets(train, min_count, n).persist()
-    rules = baskets.rules_from_itemsets(itemsets, n, params.min_confidence).persist()
+    itemsets = stored(baskets.frequent_itemsets(train, min_count, n), "itemsets")
+    rules = stored(baskets.rules_from_itemsets(itemsets, n, params.min_confidence), "rules")
     return Mined(train, test, n, min_count, itemsets, rules)
 
 

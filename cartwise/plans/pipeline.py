@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions.session import stored
 from cartwise.operators import prepare, profiles
-from cartwise.operators.synthetic import generate_orders
+from cartwise.operators.synthetic import build_catalog, generate_orders, order_statistics
 from cartwise.plans import inputs
 from cartwise.plans.basket_jobs import train_basket_task
 from cartwise.plans.user_jobs import train_user_task
 from cartwise.sources.serving_store import publish_table, table_row_counts
-from cartwise.sources.store import TableStore, default_store
+from cartwise.sources.store import TableStore, default_store, source_tag
 
 # In-process serving store used when no JDBC URL is configured; it lives
 # only inside this Spark driver's JVM.
@@ -26,25 +26,44 @@ EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 # Users and stores of a demo data set, per generated order.
 DEMO_ORDERS_PER_USER = 50
 DEMO_STORES = 50
+DEMO_STATS_ORDERS = 500_000
 
 
 def generate_demo_orders(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Demo catalog and synthetic orders from the catalog's popularity and category affinities.
 
     As many orders are generated as the landed order table has rows, so the
-    demo data grows with the tables it imitates.  Writes demo_catalog and
-    demo_orders and returns the orders.
+    demo data grows with the tables it imitates.  Writes demo_catalog, with
+    ids numbered anew, and demo_orders, and returns the orders.
     """
     store = store or default_store(spark)
     catalog = inputs.catalog(spark, tables_dir)
     affinity = inputs.read_table(spark, tables_dir, "category_affinity")
     n = inputs.raw_orders(spark, tables_dir).count()
-    store.write("demo_catalog", catalog)
+    catalog = store.write("demo_catalog", build_catalog(catalog, "product_id"))
     orders = generate_orders(spark, catalog, affinity, n, max(1, n // DEMO_ORDERS_PER_USER), DEMO_STORES,
                              dt.date(2026, 6, 30), inputs.DEFAULT.seed)
     return store.write("demo_orders", orders)
 
 
+def demo_order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How half a million demo orders follow the sizes, popularity and affinities they are made from."""
+    catalog = inputs.catalog(spark, tables_dir)
+    affinity = inputs.read_table(spark, tables_dir, "category_affinity")
+    orders = generate_orders(spark, catalog, affinity, DEMO_STATS_ORDERS, DEMO_STATS_ORDERS // DEMO_ORDERS_PER_USER,
+                             DEMO_STORES, dt.date(2026, 6, 30), inputs.DEFAULT.seed)
+    return order_statistics(stored(orders, "demo-orders"), catalog, affinity)
+
+
+def catalog_from_parts(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """A catalog built from the part table as a shop's product list, written as part_catalog."""
+    store = store or default_store(spark)
+    products = inputs.read_table(spark, tables_dir, "part").select(
+        "p_partkey", F.col("p_name").alias("product_name"), F.concat(F.lit("part-"), "p_partkey").alias("product_slug"),
+        F.col("p_type").alias("category"), F.col("p_retailprice").alias("base_price"), F.col("p_size").alias("popularity_weight"))
+    return store.write("part_catalog", build_catalog(products, "p_partkey"))
+
+
 def _serving(spark: SparkSession) -> tuple[str, str | None]:
     url = spark.conf.get(SERVING_URL_CONF, None)
     return (url, None) if url else (EMBEDDED_SERVING_URL, EMBEDDED_DRIVER)
@@ -93,18 +112,20 @@ RUN_TABLES = ("cleaned_orders", "user_item_ratings", "mba_train_dataset", "mba_t
 def run_training(spark: SparkSession, tables_dir: str, store: TableStore, parallel: bool = True) -> DataFrame:
     """Preparation, both model tasks and publishing, in dependency order, resumable.
 
-    Each finished task is recorded in the store.  A rerun with the same store
-    skips recorded tasks and reuses their tables; every task replaces its
-    tables in full, so running one again changes nothing but learned scores.
+    Each finished task is recorded in the store.  If the last run stopped
+    early, this one goes on with it: it skips finished tasks and reuses their
+    tables.  Otherwise it starts a new run over the tables as they are now.
     The two model tasks depend only on preparation and run side by side.
     """
     raw = inputs.raw_orders(spark, tables_dir)
     catalog = inputs.catalog(spark, tables_dir)
 
+    run = store.start_run("training")
+
     def step(name, fn):
-        if not store.is_done(name):
+        if not store.is_done(name, run):
             fn()
-            store.mark_done(name)
+            store.mark_done(name, run)
 
     step("prepare", lambda: prepare_task(spark, raw, store))
     cleaned = store.read("cleaned_orders")
@@ -119,6 +140,7 @@ def run_training(spark: SparkSession, tables_dir: str, store: TableStore, parall
         for n, fn in tasks:
             step(n, fn)
     step("publish", lambda: publish_task(spark, catalog, store))
+    store.finish_run("training", run)
     parts = [store.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(t).alias("table_name"), "row_count") for t in RUN_TABLES]
     out = parts[0]
@@ -130,7 +152,5 @@ def run_training(spark: SparkSession, tables_dir: str, store: TableStore, parall
 def training_run(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """The whole training run in a store of its own; row counts of the tables it writes."""
     if store is None:
-        base = default_store(spark)
-        tag = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-        store = TableStore(spark, f"{base.root}/training_run/{tag}")
+        store = TableStore(spark, f"{default_store(spark).root}/training_run/{source_tag(tables_dir)}")
     return run_training(spark, tables_dir, store)

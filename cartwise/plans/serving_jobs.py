@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwise.operators import profiles, serving
 from cartwise.plans import inputs
-from cartwise.sources.store import TableStore, default_store
+from cartwise.sources.store import TableStore, default_store, source_tag
 
 # Search terms of the shop's product search report.
 SEARCH_TERMS = ("LATTE", "brûlée", "  fries", "pie", "")
@@ -19,14 +19,12 @@ def _live(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_lookups(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """The live lookup table: snapshots merged into the stored live versions."""
+    """The live lookup table: snapshots merged into the live versions stored for the same source."""
     store = store or default_store(spark)
+    name = f"live_lookups/{source_tag(tables_dir)}"
     snaps = inputs.snapshots(spark, tables_dir)
-    if store.exists("live_lookups"):
-        live = serving.merge_lookups(store.read("live_lookups"), snaps)
-    else:
-        live = serving.latest_lookups(snaps)
-    return store.write("live_lookups", live)
+    live = serving.merge_lookups(store.read(name), snaps) if store.exists(name) else serving.latest_lookups(snaps)
+    return store.write(name, live)
 
 
 def parse_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

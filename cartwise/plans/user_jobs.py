@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.config import Params
+from cartwise.functions.session import stored
 from cartwise.operators import baskets, factorization as fz, prepare
 from cartwise.plans import inputs
 from cartwise.sources.store import TableStore, default_store
@@ -25,7 +26,7 @@ def index_items(spark: SparkSession, tables_dir: str, store: TableStore | None =
 
 def _training(spark: SparkSession, tables_dir: str, params: Params = inputs.DEFAULT):
     train, test = prepare.train_test(inputs.cleaned(spark, tables_dir, params), params.train_share, params.seed)
-    train = train.persist()
+    train = stored(train, "training-orders")
     matrix, items, users = fz.interaction_matrix(train)
     return train, test, matrix, items, users
 
@@ -51,7 +52,7 @@ def holdout_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _full_model(spark: SparkSession, tables_dir: str, params: Params = inputs.DEFAULT):
-    cleaned = inputs.cleaned(spark, tables_dir, params).persist()
+    cleaned = stored(inputs.cleaned(spark, tables_dir, params), "cleaned-orders")
     matrix, items, users = fz.interaction_matrix(cleaned)
     model = fz.fit_als(matrix, params.als_rank, params.als_max_iter, params.als_reg, params.als_alpha,
                        params.seed, params.als_weight)
@@ -102,9 +103,9 @@ def refit(cleaned: DataFrame, trials: DataFrame, store: TableStore, params: Para
     items = store.write("als_item_mapping", items)
     model = fz.fit_als(matrix, best["rank"], best["max_iter"], params.als_reg, params.als_alpha,
                        params.seed, params.als_weight)
-    path = store.model_path("als_model")
+    path = store.new_folder("als_model")
     fz.save_factor_model(model, users, items, path)
-    store.commit_model("als_model", path)
+    store.point("als_model", path=path)
     return best, model, users, items
 
 
@@ -147,11 +148,11 @@ def als_model_roundtrip(spark: SparkSession, tables_dir: str, store: TableStore
     """
     store = store or default_store(spark)
     model, items, users = _full_model(spark, tables_dir)
-    path = store.model_path("als_roundtrip")
+    path = store.new_folder("als_roundtrip")
     fz.save_factor_model(model, users, items, path)
-    store.commit_model("als_roundtrip", path)
+    store.point("als_roundtrip", path=path)
     before = fz.recommend_all_users(model, users, items, inputs.DEFAULT.k)
-    loaded, users2, items2 = fz.load_factor_model(spark, store.latest_model("als_roundtrip"))
+    loaded, users2, items2 = fz.load_factor_model(spark, store.path("als_roundtrip"))
     after = fz.recommend_all_users(loaded, users2, items2, inputs.DEFAULT.k)
     b = before.select("user_id", "rank", F.col("product").alias("_before"))
     return after.join(b, ["user_id", "rank"], "left").select(
@@ -165,9 +166,8 @@ def train_user_task(spark: SparkSession, cleaned: DataFrame, store: TableStore,
     Writes als_trials, als_user_mapping, als_item_mapping, the model,
     als_user_recs (long form) and als_recommendations (JSON lists).
     """
-    cleaned = cleaned.persist()
     train, test = prepare.train_test(cleaned, params.train_share, params.seed)
-    matrix, items, users = fz.interaction_matrix(train.persist())
+    matrix, items, users = fz.interaction_matrix(train)
     linked = fz.link_holdout(prepare.holdout_last_item(test), users, items)
     trials = store.write("als_trials", fz.tune_als(
         matrix, linked, params.tuning_trials, params.k, params.seed, params.tuning_rank_range,
@@ -182,4 +182,4 @@ def train_user_task(spark: SparkSession, cleaned: DataFrame, store: TableStore,
 def train_user_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """The factorisation job; returns every user's five products in long form."""
     store = store or default_store(spark)
-    return train_user_task(spark, inputs.cleaned(spark, tables_dir), store)
+    return train_user_task(spark, stored(inputs.cleaned(spark, tables_dir), "cleaned-orders"), store)

@@ -1,141 +1,159 @@
-"""A folder of versioned Parquet tables with whole-table replacement.
+"""A folder of Parquet tables, each replaced as a whole or part by part.
 
-Each write puts a new version of a table in its own sub-folder and then
-appends one row to a commit log.  Readers always take the newest committed
-version, so a job that stops half way leaves the previous version in place:
-replacing a table is all or nothing for readers of the store.  The commit
-log also records finished tasks, which lets a multi-step job resume.
-
-Two writers replacing the same table at the same moment are not
-coordinated; the later commit wins.
+Data always goes to a new folder.  A small pointer file beside it names the
+folders in force, and replacing that file by a rename is what publishes them:
+readers see the old table or the new one, and a job that stops half way
+changes nothing.  Two writers of one table are not coordinated; the later
+one wins.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import time
+import hashlib
+import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 STORE_CONF = "spark.cartwise.store.dir"
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("note", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
 
+class _Files:
+    """Small files on whatever storage a path names, through Spark's own file systems."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.jvm, self.gateway = spark._jvm, spark.sparkContext._gateway
+        self.hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        self.fs = self.path(root).getFileSystem(self.hadoop)
+
+    def path(self, name: str):
+        return self.jvm.org.apache.hadoop.fs.Path(name)
 
-_last_version = 0
+    def is_file(self, name: str) -> bool:
+        return self.fs.exists(self.path(name)) and self.fs.getFileStatus(self.path(name)).isFile()
 
+    def read(self, name: str) -> str | None:
+        if not self.fs.exists(self.path(name)):
+            return None
+        stream = self.fs.open(self.path(name))
+        try:
+            return self.jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
-def _next_version() -> int:
-    """Increasing version numbers: microseconds since the epoch, never repeated in a process."""
-    global _last_version
-    now = time.time_ns() // 1000
-    _last_version = max(now, _last_version + 1)
-    return _last_version
+    def replace(self, name: str, text: str) -> None:
+        """Writes a new file and moves it over ``name`` in one step."""
+        fresh = self.fs.makeQualified(self.path(f"{name}-{uuid.uuid4().hex}"))
+        stream = self.fs.create(fresh)
+        stream.write(bytearray(text, "utf-8"))
+        stream.close()
+        rename = self.jvm.org.apache.hadoop.fs.Options.Rename
+        how = self.gateway.new_array(rename, 1)
+        how[0] = rename.OVERWRITE
+        context = self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(fresh.toUri(), self.hadoop)
+        context.rename(fresh, self.fs.makeQualified(self.path(name)), how)
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table is one file rather than a folder of files."""
+    return _Files(spark, path).is_file(path)
 
 
 class TableStore:
-    """Named tables under one root folder, replaced in full on every write."""
+    """Named tables, models and finished tasks under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files = _Files(spark, self.root)
 
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_commits"
+    def pointer(self, name: str) -> dict | None:
+        """What the pointer of ``name`` says, or None where there is none."""
+        text = self.files.read(f"{self.root}/{name}/_current.json")
+        return None if text is None else json.loads(text)
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return (self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                    .parquet(self._log_path))
-        except AnalysisException:
-            return None
+    def point(self, name: str, **content) -> None:
+        self.files.replace(f"{self.root}/{name}/_current.json", json.dumps(content))
 
-    def _append_log(self, name: str, version: int, path: str, kind: str, note: str = "") -> None:
-        row = [(name, version, path, kind, note, dt.datetime.now(dt.timezone.utc))]
-        # Every record goes to a folder of its own, so that jobs committing
-        # from parallel threads never share an output folder.
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        (self.spark.createDataFrame(row, _COMMIT_SCHEMA)
-         .coalesce(1).write.parquet(f"{self._log_path}/{stamp}-{uuid.uuid4().hex[:8]}"))
-
-    def _latest(self, name: str, kind: str = "table"):
-        log = self._log()
-        if log is None:
-            return None
-        rows = (log.filter((F.col("name") == name) & (F.col("kind") == kind))
-                .orderBy(F.col("version").desc()).limit(1).collect())
-        return rows[0] if rows else None
+    def new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
     def exists(self, name: str) -> bool:
-        return self._latest(name) is not None
-
-    def write(self, name: str, df: DataFrame, partitions: int | None = None, note: str = "") -> DataFrame:
-        """Write ``df`` as the new version of ``name`` and return it read back.
-
-        ``note`` is stored in the same commit record, so it is committed
-        together with the data (streams keep their last applied batch there).
-        """
-        version = _next_version()
-        path = f"{self.root}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
-        out = df if partitions is None else df.repartition(partitions)
-        out.write.mode("errorifexists").parquet(path)
-        self._append_log(name, version, path, "table", note)
-        return self.spark.read.schema(out.schema).parquet(path)
-
-    def note(self, name: str) -> str | None:
-        """The note committed with the newest version of ``name``, if any."""
-        last = self._latest(name)
-        return None if last is None else last["note"]
+        return self.pointer(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        last = self._latest(name)
-        if last is None:
-            raise KeyError(f"table {name!r} has no committed version in {self.root}")
-        return self.spark.read.parquet(last["path"])
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Replaces table ``name``, its rows and schema, and returns it read back."""
+        path = self.new_folder(name)
+        df.write.parquet(path)
+        self.point(name, path=path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def path(self, name: str) -> str:
-        last = self._latest(name)
-        if last is None:
-            raise KeyError(f"table {name!r} has no committed version in {self.root}")
-        return last["path"]
+        current = self.pointer(name)
+        if current is None:
+            raise KeyError(f"{name!r} was never written to {self.root}")
+        return current["path"]
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def start_run(self, job: str) -> int:
+        """The number of the unfinished run of ``job``, or that of a new one."""
+        last = self.pointer(f"_runs/{job}") or {"run": 0, "finished": True}
+        if last["finished"]:
+            last = {"run": last["run"] + 1, "finished": False}
+            self.point(f"_runs/{job}", **last)
+        return last["run"]
+
+    def finish_run(self, job: str, run: int) -> None:
+        self.point(f"_runs/{job}", run=run, finished=True)
+
+    def mark_done(self, task: str, run: int) -> None:
+        """Records that a task of a run has finished."""
+        self.point(f"_tasks/{task}", run=run)
+
+    def is_done(self, task: str, run: int) -> bool:
+        return (self.pointer(f"_tasks/{task}") or {"run": None})["run"] == run
+
+
+class PartedTable:
+    """A table in numbered parts, of which an update replaces only some.
+
+    The pointer holds the folder of every part and the last stream batch
+    applied, so a batch that is replayed after a stop is applied once.
+    """
+
+    def __init__(self, store: TableStore, name: str, schema: str):
+        self.store, self.name, self.schema = store, name, schema
+        current = store.pointer(name) or {"parts": {}, "batch": -1}
+        self.parts, self.batch = current["parts"], current["batch"]
 
-    def mark_done(self, task: str, note: str = "") -> None:
-        """Record that a task of a multi-step job has finished."""
-        self._append_log(task, _next_version(), "", "task", note)
+    def read(self, parts: list[int] | None = None) -> DataFrame:
+        """The whole table, or some of its parts."""
+        folders = [f for p, f in self.parts.items() if parts is None or int(p) in parts]
+        reader = self.store.spark.read.schema(self.schema)
+        return reader.parquet(*folders) if folders else self.store.spark.createDataFrame([], self.schema)
 
-    def is_done(self, task: str) -> bool:
-        return self._latest(task, kind="task") is not None
+    def write(self, rows: DataFrame, part: str) -> tuple[str, DataFrame]:
+        """Writes new contents of parts, numbered by column ``part``, without publishing them."""
+        folder = self.store.new_folder(self.name)
+        rows.hint("rebalance", part).write.partitionBy(part).parquet(folder)
+        return folder, self.store.spark.read.schema(rows.schema).parquet(folder)
 
-    def model_path(self, name: str) -> str:
-        """A fresh folder for a saved model, recorded on ``commit_model``."""
-        return f"{self.root}/{name}/m-{uuid.uuid4().hex[:12]}"
+    def publish(self, folder: str, parts: list[int], filled: list[int], part: str, batch: int) -> None:
+        """Puts the written parts in force; of ``parts``, those not ``filled`` are empty now."""
+        self.parts = {p: f for p, f in self.parts.items() if int(p) not in parts}
+        self.parts |= {str(p): f"{folder}/{part}={p}" for p in filled}
+        self.batch = batch
+        self.store.point(self.name, parts=self.parts, batch=batch)
 
-    def commit_model(self, name: str, path: str) -> None:
-        self._append_log(name, _next_version(), path, "model")
 
-    def latest_model(self, name: str) -> str:
-        last = self._latest(name, kind="model")
-        if last is None:
-            raise KeyError(f"model {name!r} has no committed version in {self.root}")
-        return last["path"]
+def source_tag(tables_dir: str) -> str:
+    """A short name for a folder of tables, to keep what is derived from it apart."""
+    return hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def default_store(spark: SparkSession, name: str = "cartwise") -> TableStore:
     """The store named by ``spark.cartwise.store.dir``, else one in the warehouse."""
     root = spark.conf.get(STORE_CONF, None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/{name}"
-    return TableStore(spark, root)
+    return TableStore(spark, root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}")

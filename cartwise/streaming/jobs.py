@@ -1,64 +1,80 @@
-"""Streaming jobs run over the landed tables until every landed row is consumed.
+"""Streaming jobs that consume what has landed and return the table they keep.
 
-Each run uses a new checkpoint folder below ``spark.checkpoint.dir`` and a
-new sink store, then returns the sink table.  Resuming a stopped stream
-means starting it again with the same checkpoint folder and store.
+Progress, state and results of a stream lie together in the session's table
+store, apart for each folder of tables.  Calling a job again goes on where the
+last call stopped, whether it ended well or not.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.functions.session import scratch_path
+from cartwise.operators import prepare, profiles
 from cartwise.plans import inputs
-from cartwise.sources.store import TableStore, default_store
+from cartwise.sources.store import PartedTable, TableStore, default_store, is_single_file, source_tag
+from cartwise.sources.tables import table_path
 from cartwise.streaming import orders as so
 from cartwise.streaming import requests as sr
 
 
-def _sink_store(spark: SparkSession, name: str) -> TableStore:
-    return TableStore(spark, f"{default_store(spark).root}/streams/{name}-{uuid.uuid4().hex[:12]}")
+def _stream_store(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
+    return TableStore(spark, f"{default_store(spark).root}/streams/{job}-{source_tag(tables_dir)}")
 
 
-def _run_orders(spark: SparkSession, tables_dir: str, name: str, apply) -> TableStore:
-    store = _sink_store(spark, name)
-    q = so.start_order_stream(spark, tables_dir, lambda df, bid: apply(store, name, df, bid),
-                              scratch_path(spark, f"stream-{name}"), pattern="raw_orders.parquet",
-                              versions=(store, "order_versions"))
-    q.awaitTermination()
-    return store
+def consume(spark: SparkSession, tables_dir: str, table: str, schema: str, store: TableStore,
+            apply: Callable[[DataFrame, int], None], max_files: int | None = None) -> None:
+    """Runs a stream over the files of a table until all that has landed is applied."""
+    path = table_path(tables_dir, table)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if is_single_file(spark, path):
+        # A stream needs a folder: take the one around, and of its files only this.
+        folder, _, name = path.rpartition("/")
+        rows = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        rows = reader.parquet(path)
+    (rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.root}/progress")
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def stream_clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _follow_orders(spark: SparkSession, tables_dir: str, store: TableStore, max_files: int | None,
+                   counts: so.Counts | None = None) -> PartedTable:
+    orders = PartedTable(store, "current_orders", so.ORDER_SCHEMA)
+    consume(spark, tables_dir, "raw_orders", so.ORDER_SCHEMA, store,
+            lambda rows, batch_id: so.apply_landed(orders, rows, batch_id, counts), max_files)
+    return orders
+
+
+def stream_clean_orders(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Cleaned orders kept current by a stream over the landing orders."""
-    store = _run_orders(spark, tables_dir, "cleaned_orders", so.apply_cleaned_changes)
-    return store.read("cleaned_orders") if store.exists("cleaned_orders") else spark.createDataFrame(
-        [], so.CLEANED_SCHEMA)
+    store = _stream_store(spark, tables_dir, "clean_orders")
+    return prepare.clean_orders(_follow_orders(spark, tables_dir, store, max_files).read())
 
 
-def stream_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_user_profiles(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """User profiles kept current by a stream over the landing orders."""
-    store = _run_orders(spark, tables_dir, "store_visits", so.apply_visit_changes)
-    visits = store.read("store_visits") if store.exists("store_visits") else spark.createDataFrame(
-        [], so.VISITS_SCHEMA)
-    return so.profiles_from_visits(visits)
+    store = _stream_store(spark, tables_dir, "user_profiles")
+    visits = PartedTable(store, "store_visits", so.VISITS_SCHEMA)
+    _follow_orders(spark, tables_dir, store, max_files, so.Counts(visits, ["user_id", "store_id"], so.store_visits))
+    return profiles.user_profiles_from_counts(visits.read())
 
 
-def stream_daily_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_item_counts(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Orders per order date and item, kept current by a stream, late rows included."""
-    store = _run_orders(spark, tables_dir, "daily_item_counts", so.apply_daily_changes)
-    return store.read("daily_item_counts") if store.exists("daily_item_counts") else spark.createDataFrame(
-        [], so.DAILY_SCHEMA)
+    store = _stream_store(spark, tables_dir, "daily_item_counts")
+    daily = PartedTable(store, "daily_counts", so.DAILY_SCHEMA)
+    _follow_orders(spark, tables_dir, store, max_files, so.Counts(daily, ["order_date", "product"], so.dated_items))
+    return daily.read()
 
 
-def stream_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_request_scoring(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Requests answered as they arrive from the lookups live at their time."""
-    store = _sink_store(spark, "answers")
-    q = sr.start_request_stream(spark, tables_dir, inputs.snapshots(spark, tables_dir), store, "answers",
-                                scratch_path(spark, "stream-answers"), pattern="cart_requests.parquet")
-    q.awaitTermination()
-    if not store.exists("answers"):
-        return spark.createDataFrame([], sr.ANSWER_SCHEMA)
-    return sr.answered(store, "answers")
+    store = _stream_store(spark, tables_dir, "request_scoring")
+    answers = PartedTable(store, "answers", sr.ANSWER_SCHEMA)
+    consume(spark, tables_dir, "cart_requests", sr.REQUEST_SCHEMA, store,
+            lambda rows, batch_id: sr.apply_requests(answers, rows, lambda: inputs.snapshots(spark, tables_dir), batch_id),
+            max_files)
+    return answers.read()

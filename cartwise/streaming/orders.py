@@ -1,197 +1,82 @@
-"""Streams over landing orders: cleaned orders, profiles and daily item counts.
-
-The version currently in force for each order id (the greatest ingested_at
-seen) is tracked either in a versions table of the store (the default, all
-JVM-side: each micro-batch is reduced to its latest row per order and
-compared with the stored versions by a join) or in Spark's state store by a
-Pandas stateful function.  When a newer version lands, a change is emitted:
-the old version with sign -1 and the new one with sign +1; older or
-identical rows emit nothing.  Each sink folds these changes into its table
-inside ``foreachBatch`` and commits the batch id together with the table
-version, so a batch that is replayed after a stop is applied only once.
+"""Streams over landing orders: current versions, and counts that follow them.
+
+The current version of every order is kept in a table of parts by order id.
+A micro-batch reads and rewrites only the parts that its orders fall in.
+Counts change by the difference between those parts before and after, so a
+correction moves an order from one count to another and a re-delivery moves
+nothing.  Each table records the last batch it has seen; a batch replayed
+after a stop is applied once to each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cartwise.functions.baskets import clean_basket
-from cartwise.operators import profiles
-from cartwise.operators.prepare import latest_versions
-from cartwise.sources.store import TableStore
+from cartwise.operators.prepare import clean_orders, latest_versions
+from cartwise.sources.store import PartedTable
 
 ORDER_SCHEMA = ("user_id string, order_id string, order_date date, store_id string, "
                 "products array<string>, ingested_at timestamp")
-_VERSION = "user_id string, order_date date, store_id string, basket array<string>, has_basket boolean"
-STATE_SCHEMA = f"ts long, {_VERSION}"
-CHANGE_SCHEMA = f"order_id string, sign int, {_VERSION}"
-_FIELDS = ["user_id", "order_date", "store_id", "basket", "has_basket"]
-
-
-def _versions(rows: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
-    return rows.select(
-        "order_id", F.unix_micros("ingested_at").alias("ts"), "user_id", "order_date", "store_id",
-        clean_basket(F.col("products"), exclude).alias("basket"),
-        F.col("products").isNotNull().alias("has_basket"))
-
-
-def _track_versions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    # Keep only the running newest row, so a key with very many landed
-    # copies never has all of them in memory at once.
-    newest = None
-    for rows in batches:
-        cand = rows.loc[rows["ts"].idxmax()]
-        if newest is None or cand["ts"] > newest["ts"]:
-            newest = cand
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest["ts"]:
-        return
-    out = []
-    if old is not None:
-        out.append({"order_id": key[0], "sign": -1, **dict(zip(_FIELDS, old[1:]))})
-    new = {f: newest[f] for f in _FIELDS}
-    new["basket"] = None if new["basket"] is None else list(new["basket"])
-    out.append({"order_id": key[0], "sign": 1, **new})
-    state.update((int(newest["ts"]),) + tuple(new[f] for f in _FIELDS))
-    yield pd.DataFrame(out)
-
-
-def order_changes(stream: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
-    """Version changes of landing orders: (order_id, sign, user_id, order_date, store_id, basket, has_basket).
-
-    ``basket`` is the cleaned basket of that version.  State is partitioned
-    by order id across the cluster, so it grows with the number of orders
-    without passing through any one task.
-    """
-    return (_versions(stream, exclude).groupBy("order_id")
-            .applyInPandasWithState(_track_versions, CHANGE_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def _batch_applied(store: TableStore, table: str, batch_id: int) -> bool:
-    note = store.note(table)
-    return note is not None and note != "" and int(note) >= batch_id
-
-
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-CLEANED_SCHEMA = ("user_id string, order_id string, order_date date, store_id string, "
-                  "order_product_list array<string>")
-
-
-def apply_cleaned_changes(store: TableStore, table: str, changes: DataFrame, batch_id: int) -> None:
-    """Replace, insert or delete the cleaned rows of the orders a batch changed."""
-    if _batch_applied(store, table, batch_id):
-        return
-    spark = changes.sparkSession
-    current = store.read(table) if store.exists(table) else _empty(spark, CLEANED_SCHEMA)
-    new = changes.filter(F.col("sign") == 1)
-    kept = current.join(new.select("order_id"), "order_id", "left_anti")
-    fresh = new.filter(F.size("basket") > 0).select(
-        "user_id", "order_id", "order_date", "store_id", F.col("basket").alias("order_product_list"))
-    store.write(table, kept.unionByName(fresh), note=str(batch_id))
-
-
-def _fold_counts(store: TableStore, table: str, deltas: DataFrame, keys: list[str], value: str,
-                 schema: str, batch_id: int) -> None:
-    if _batch_applied(store, table, batch_id):
-        return
-    spark = deltas.sparkSession
-    current = store.read(table) if store.exists(table) else _empty(spark, schema)
-    summed = deltas.groupBy(*keys).agg(F.sum("sign").alias("_d"))
-    both = current.join(summed, keys, "full_outer")
-    out = both.select(*keys, (F.coalesce(F.col(value), F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint")
-                      .alias(value)).filter(F.col(value) != 0)
-    store.write(table, out, note=str(batch_id))
-
-
 VISITS_SCHEMA = "user_id string, store_id string, visits bigint"
 DAILY_SCHEMA = "order_date date, product string, orders bigint"
+PARTS = 32
 
 
-def apply_visit_changes(store: TableStore, table: str, changes: DataFrame, batch_id: int) -> None:
-    """Fold a batch's order changes into per-user, per-store order counts."""
-    deltas = changes.select("user_id", "store_id", "sign")
-    _fold_counts(store, table, deltas, ["user_id", "store_id"], "visits", VISITS_SCHEMA, batch_id)
-
+def _with_part(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn("part", F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int"))
 
-def apply_daily_changes(store: TableStore, table: str, changes: DataFrame, batch_id: int) -> None:
-    """Fold a batch's order changes into counts per order date and item."""
-    deltas = (changes.filter(F.col("order_date").isNotNull() & (F.size("basket") > 0))
-              .select("order_date", F.explode("basket").alias("product"), "sign"))
-    _fold_counts(store, table, deltas, ["order_date", "product"], "orders", DAILY_SCHEMA, batch_id)
 
+def _parts(rows: DataFrame) -> list[int]:
+    return [r["part"] for r in rows.select("part").distinct().collect()]
 
-def profiles_from_visits(visits: DataFrame) -> DataFrame:
-    """User profiles from per-store order counts."""
-    return profiles.user_profiles_from_counts(visits)
 
+def store_visits(orders: DataFrame) -> DataFrame:
+    """One row per order at its user and store, to be counted."""
+    return orders.select("user_id", "store_id")
 
-VERSIONS_SCHEMA = f"order_id string, ts long, {_VERSION}"
 
+def dated_items(orders: DataFrame) -> DataFrame:
+    """One row per dated order and item of its cleaned basket, to be counted."""
+    return (clean_orders(orders).filter("order_date IS NOT NULL")
+            .select("order_date", F.explode("order_product_list").alias("product")))
 
-def _as_changes(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.select("order_id", F.lit(sign).alias("sign"), *_FIELDS)
 
+class Counts:
+    """A table of counts per key that follows the current orders."""
 
-def fold_with_versions(store: TableStore, versions: str, sink, batch: DataFrame, batch_id: int,
-                       exclude: Iterable[str] = ()) -> None:
-    """Turn a micro-batch of landed rows into version changes against the stored versions.
+    def __init__(self, table: PartedTable, keys: Sequence[str], rows_of: Callable[[DataFrame], DataFrame]):
+        self.table, self.keys, self.rows_of = table, list(keys), rows_of
+        self.value = table.schema.split()[-2]
 
-    The sink is applied first and the versions table second, each committed
-    with the batch id; a batch replayed after a stop between the two
-    recomputes the same changes, skips the sink and finishes the versions.
-    """
-    spark = batch.sparkSession
-    batch = batch.persist()
-    latest = _versions(latest_versions(batch), exclude)
-    current = store.read(versions) if store.exists(versions) else _empty(spark, VERSIONS_SCHEMA)
-    known = current.select("order_id", F.col("ts").alias("_old_ts"))
-    newer = (latest.join(known, "order_id", "left")
-             .filter(F.col("_old_ts").isNull() | (F.col("ts") > F.col("_old_ts"))).drop("_old_ts"))
-    newer = newer.persist()
-    replaced = current.join(newer.select("order_id"), "order_id", "left_semi")
-    sink(_as_changes(newer, 1).unionByName(_as_changes(replaced, -1)), batch_id)
-    if not _batch_applied(store, versions, batch_id):
-        kept = current.join(newer.select("order_id"), "order_id", "left_anti")
-        store.write(versions, kept.unionByName(newer.select(*kept.columns)), note=str(batch_id))
-    newer.unpersist()
-    batch.unpersist()
+    def apply(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        """Adds the difference that replacing orders ``before`` by ``after`` makes."""
+        if self.table.batch >= batch_id:
+            return
+        n = lambda rows, sign: self.rows_of(rows).groupBy(*self.keys).agg(F.sum(F.lit(sign)).alias(self.value))
+        total = F.sum(self.value).cast("bigint").alias(self.value)
+        change = (n(after, 1).unionByName(n(before, -1)).groupBy(*self.keys).agg(total)
+                  .filter(F.col(self.value) != 0).persist())
+        touched = _parts(_with_part(change, self.keys[0]))
+        # Grouping treats null keys as equal, which a join would not.
+        summed = (self.table.read(touched).unionByName(change).groupBy(*self.keys).agg(total)
+                  .filter(F.col(self.value) != 0))
+        folder, written = self.table.write(_with_part(summed, self.keys[0]), "part")
+        self.table.publish(folder, touched, _parts(written), "part", batch_id)
+        change.unpersist()
 
 
-def start_order_stream(spark: SparkSession, source: str, sink, checkpoint: str,
-                       exclude: Iterable[str] = (), max_files: int | None = None,
-                       available_now: bool = True, pattern: str | None = None,
-                       versions: tuple[TableStore, str] | None = None):
-    """Start the change stream over Parquet files landing in folder ``source``.
-
-    ``pattern`` limits the stream to file names matching a glob.  With
-    ``versions`` = (store, table) the current versions live in that table;
-    without it they live in the stream's state store.
-
-    ``sink(changes, batch_id)`` folds each micro-batch into its table.  The
-    checkpoint folder records progress and operator state; restarting with
-    the same folder resumes after the last finished batch.
-    """
-    reader = spark.readStream.schema(ORDER_SCHEMA)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    rows = reader.parquet(source)
-    if versions is not None:
-        store, table = versions
-        writer = rows.writeStream.foreachBatch(
-            lambda df, bid: fold_with_versions(store, table, sink, df, bid, exclude))
-    else:
-        writer = order_changes(rows, exclude).writeStream.foreachBatch(lambda df, bid: sink(df, bid))
-    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def apply_landed(orders: PartedTable, batch: DataFrame, batch_id: int, counts: Counts | None = None) -> None:
+    """Takes a micro-batch of landed rows into the current orders and what counts them."""
+    if orders.batch >= batch_id:
+        return
+    batch = batch.select(*[c.split()[0] for c in ORDER_SCHEMA.split(", ")]).persist()
+    touched = _parts(_with_part(batch, "order_id"))
+    before = orders.read(touched)
+    folder, after = orders.write(_with_part(latest_versions(before.unionByName(batch)), "order_id"), "part")
+    if counts:
+        counts.apply(before, after, batch_id)
+    orders.publish(folder, touched, touched, "part", batch_id)
+    batch.unpersist()

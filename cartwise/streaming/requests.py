@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartwise.operators import serving
-from cartwise.sources.store import TableStore
+from cartwise.sources.store import PartedTable
 
 REQUEST_SCHEMA = ("request_id string, mode string, user_id string, cart array<string>, "
                   "requested_at timestamp")
@@ -14,42 +16,15 @@ ANSWER_SCHEMA = ("request_id string, mode string, source string, error string, "
                  "products array<string>, scores array<double>")
 
 
-def apply_answers(store: TableStore, table: str, requests: DataFrame, snapshots: DataFrame,
-                  batch_id: int, k: int = 5) -> None:
-    """Answer a batch of requests as of their times and add them to the answers table.
+def apply_requests(answers: PartedTable, requests: DataFrame, lookups: Callable[[], DataFrame], batch_id: int,
+                   k: int = 5) -> None:
+    """Answers a micro-batch as a new part of the answers table.
 
-    A request already answered keeps its first answer; the batch id is
-    committed with the table, so a replayed batch adds nothing.
+    ``lookups`` is called for every batch, so a running stream sees versions
+    published since it started.
     """
-    note = store.note(table)
-    if note not in (None, "") and int(note) >= batch_id:
+    if answers.batch >= batch_id or requests.isEmpty():
         return
-    spark = requests.sparkSession
-    current = store.read(table) if store.exists(table) else spark.createDataFrame([], ANSWER_SCHEMA)
-    answers = serving.recommend_requests_as_of(requests, snapshots, k)
-    new = answers.join(current.select("request_id"), "request_id", "left_anti")
-    store.write(table, current.unionByName(new), note=str(batch_id))
-
-
-def start_request_stream(spark: SparkSession, source: str, snapshots: DataFrame, store: TableStore,
-                         table: str, checkpoint: str, max_files: int | None = None,
-                         available_now: bool = True, k: int = 5, pattern: str | None = None):
-    """Start answering requests from Parquet files landing in folder ``source``."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(source)
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: apply_answers(store, table, df, snapshots, bid, k))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def answered(store: TableStore, table: str) -> DataFrame:
-    return store.read(table).select(*[c.split()[0] for c in ANSWER_SCHEMA.split(", ")])
-
-
-
+    answered = serving.recommend_requests_as_of(requests, lookups(), k).withColumn("part", F.lit(batch_id))
+    folder, _ = answers.write(answered, "part")
+    answers.publish(folder, [batch_id], [batch_id], "part", batch_id)

@@ -6,6 +6,9 @@ import uuid
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from cartwise.plans import pipeline
 from cartwise.plans.pipeline import EMBEDDED_DRIVER, RUN_TABLES, run_training
 from cartwise.sources.serving_store import PublishKeyError, publish_table, read_published, table_row_counts
 from cartwise.sources.store import TableStore
@@ -19,6 +22,10 @@ def test_publish_replaces_rows_and_rejects_bad_keys(spark):
     publish_table(df.limit(1), url, "catalog", ["product_id"], driver=EMBEDDED_DRIVER)
     assert read_published(spark, url, "catalog", EMBEDDED_DRIVER).count() == 1
     assert table_row_counts(spark, url, ["catalog"], EMBEDDED_DRIVER).first()["row_count"] == 1
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    keys = connection.getMetaData().getPrimaryKeys(None, None, "CATALOG")
+    assert keys.next() and keys.getString("COLUMN_NAME") == "product_id"
+    connection.close()
     dup = spark.createDataFrame([("p1", "a"), ("p1", "b")], "product_id string, name string")
     with pytest.raises(PublishKeyError):
         publish_table(dup, url, "catalog", ["product_id"], driver=EMBEDDED_DRIVER)
@@ -27,14 +34,26 @@ def test_publish_replaces_rows_and_rejects_bad_keys(spark):
         publish_table(nulls, url, "catalog", ["product_id"], driver=EMBEDDED_DRIVER)
 
 
-def test_training_run_resumes_without_redoing_tasks(spark):
-    tables = os.path.join(data_dir(), "sf0.001")
+def test_training_run_resumes_when_stopped_and_starts_anew_when_finished(spark, monkeypatch):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("raw_orders", "product_catalog"):
+        spark.read.parquet(os.path.join(data_dir(), "sf0.001", f"{name}.parquet")).write.parquet(f"{tables}/{name}.parquet")
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+    def stop(*_):
+        raise InterruptedError("stopped while publishing")
+
+    monkeypatch.setattr(pipeline, "publish_task", stop)
+    with pytest.raises(InterruptedError):
+        run_training(spark, tables, store)
+    monkeypatch.undo()
+    paths = {t: store.path(t) for t in RUN_TABLES}
     first = {r["table_name"]: r["row_count"] for r in run_training(spark, tables, store).collect()}
     assert set(first) == set(RUN_TABLES) and all(v > 0 for v in first.values())
-    for task in ("prepare", "train_basket_model", "train_user_model", "user_profiles", "publish"):
-        assert store.is_done(task)
-    paths = {t: store.path(t) for t in RUN_TABLES}
-    again = {r["table_name"]: r["row_count"] for r in run_training(spark, tables, store).collect()}
-    assert again == first
     assert {t: store.path(t) for t in RUN_TABLES} == paths
+    # One more order has landed: the next run sees it.
+    new = spark.read.parquet(f"{tables}/raw_orders.parquet").limit(1).withColumns(
+        {"order_id": F.lit("new"), "products": F.array(F.lit("a"), F.lit("b"))})
+    new.write.mode("append").parquet(f"{tables}/raw_orders.parquet")
+    second = {r["table_name"]: r["row_count"] for r in run_training(spark, tables, store).collect()}
+    assert second["cleaned_orders"] == first["cleaned_orders"] + 1

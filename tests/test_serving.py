@@ -4,7 +4,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartwise.functions.numeric import round_4dp
 from cartwise.operators import serving
 
 T = dt.datetime(2025, 1, 6, 6, 0)
@@ -105,3 +107,16 @@ def test_rounding_is_to_the_nearest_of_the_exact_double(spark):
     from cartwise.functions.numeric import round_4dp
     df = spark.createDataFrame([(0.00015,), (0.66775,), (1.23456,)], "x double")
     assert [r[0] for r in df.select(round_4dp(df.x)).collect()] == [0.0001, 0.6677, 1.2346]
+
+
+def test_rounding_goes_by_the_exact_value(spark):
+    values = [0.00015, 0.03125, 0.09375, 1.00005, 2.5, 0.1, 123.45675, 1e-9, 0.00025, 7.00045, 0.99995]
+    values += [k / 20000 for k in range(1, 4000, 2)]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select("v", round_4dp(F.col("v")).alias("r")).collect()
+    assert all(r["r"] == round(r["v"], 4) for r in got)
+
+
+def test_a_lone_object_is_no_list(spark):
+    rows = [("item", "a", '{"consequent":"x","rule_score":1}'), ("item", "b", ' [{"product":"y","score":5.0E-4}]'), ("item", "c", "[")]
+    live = spark.createDataFrame(rows, "lookup_kind string, lookup_key string, recommendations string")
+    assert [tuple(r) for r in serving.parse_lookup(live).collect()] == [("item", "b", 1, "y", 0.0005)]

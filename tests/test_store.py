@@ -11,14 +11,18 @@ SCHEMA = ("user_id string, order_id string, order_date date, store_id string, pr
           "ingested_at timestamp")
 
 
-def test_versions_and_tasks(spark):
+def test_replacement_and_runs(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    store.write("t", spark.range(3))
-    store.write("t", spark.range(5), note="7")
-    assert store.read("t").count() == 5 and store.note("t") == "7"
-    assert not store.is_done("step")
-    store.mark_done("step")
-    assert store.is_done("step") and TableStore(spark, store.root).is_done("step")
+    old = store.write("t", spark.range(3))
+    store.write("t", spark.range(5))
+    assert store.read("t").count() == 5 and old.count() == 3
+    run = store.start_run("job")
+    store.mark_done("step", run)
+    # Another process goes on with the same run until it is finished.
+    other = TableStore(spark, store.root)
+    assert other.start_run("job") == run and other.is_done("step", run)
+    store.finish_run("job", run)
+    assert not store.is_done("step", store.start_run("job"))
 
 
 def test_merge_updates_equals_full_preparation(spark):

@@ -1,93 +1,100 @@
-"""Streams over landing files: stop and restart without losing or repeating rows."""
+"""Streams over tables of several files: stops, restarts, late rows and untouched parts."""
 
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 
-from cartwise.operators import prepare, profiles
-from cartwise.sources.store import TableStore
+from cartwise.operators import prepare, profiles, serving
+from cartwise.sources.store import PartedTable, TableStore
+from cartwise.streaming import jobs
 from cartwise.streaming import orders as so
+from cartwise.streaming import requests as sr
 
 T0 = dt.datetime(2025, 7, 1, 8, 0)
 D = dt.date(2025, 7, 1)
 
 
-def landed(spark):
-    """Made-up landing rows: copies, a late correction, a basket that empties, a null date."""
-    rows = [
-        ("u1", "o1", D, "s1", ["a", "b"], T0),
-        ("u1", "o1", D, "s1", ["a", "b"], T0),
-        ("u2", "o2", D, "s2", ["b", None, "b"], T0 + dt.timedelta(minutes=5)),
-        ("u1", "o3", None, "s1", ["c"], T0 + dt.timedelta(minutes=9)),
-        ("u1", "o1", D, "s2", ["a"], T0 + dt.timedelta(days=30)),
-        ("u2", "o2", D, "s2", [None], T0 + dt.timedelta(days=31)),
-        ("u3", "o4", D, None, ["a", "c"], T0 + dt.timedelta(days=31)),
-        ("u1", "o1", D, "s1", ["a", "b"], T0 + dt.timedelta(days=1)),
-    ]
-    return spark.createDataFrame(rows, so.ORDER_SCHEMA)
-
-
-def land_in_files(spark, df, folder, pieces=4):
-    ordered = df.orderBy("ingested_at").collect()
-    step = (len(ordered) + pieces - 1) // pieces
-    for i in range(pieces):
-        part = ordered[i * step:(i + 1) * step]
-        if part:
-            spark.createDataFrame(part, so.ORDER_SCHEMA).coalesce(1).write.parquet(f"{folder}/part{i}")
-    return [f"{folder}/part{i}" for i in range(pieces)]
-
-
-def run_stream(spark, source, store, table, apply, ckpt, in_table=False):
-    versions = (store, f"{table}_versions") if in_table else None
-    q = so.start_order_stream(spark, source, lambda df, bid: apply(store, table, df, bid), ckpt,
-                              max_files=1, pattern="*.parquet", versions=versions)
-    q.awaitTermination()
-
-
-@pytest.mark.parametrize("in_table", [False, True])
-def test_clean_orders_stream_resumes_after_stop(spark, in_table):
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    raw = landed(spark)
-    staged = land_in_files(spark, raw, f"{base}/staged")
-    source = f"{base}/landing"
-    os.makedirs(source)
-    store = TableStore(spark, f"{base}/store")
-    ckpt = f"{base}/ckpt"
-    # First run sees half of the files, the restart the rest.
-    for i, part in enumerate(staged):
-        for f in os.listdir(part):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(part, f), os.path.join(source, f"p{i}-{f}"))
-        if i in (1, 3):
-            run_stream(spark, source, store, "cleaned", so.apply_cleaned_changes, ckpt, in_table)
-    got = sorted((r["order_id"], r["order_product_list"]) for r in store.read("cleaned").collect())
-    want = sorted((r["order_id"], r["order_product_list"]) for r in prepare.prepare_orders(raw).collect())
-    assert got == want == [("o1", ["a"]), ("o3", ["c"]), ("o4", ["a", "c"])]
-
-
-@pytest.mark.parametrize("in_table", [False, True])
-def test_profile_and_daily_count_streams(spark, in_table):
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    raw = landed(spark)
-    source = f"{base}/landing"
-    raw.orderBy("ingested_at").repartition(3).write.parquet(source)
-    store = TableStore(spark, f"{base}/store")
-    run_stream(spark, source, store, "visits", so.apply_visit_changes, f"{base}/c1", in_table)
-    run_stream(spark, source, store, "daily", so.apply_daily_changes, f"{base}/c2", in_table)
-    got = sorted(map(tuple, so.profiles_from_visits(store.read("visits")).collect()))
-    want = sorted(map(tuple, profiles.user_profiles(prepare.latest_versions(raw)).collect()))
-    assert got == want
-    daily = sorted(map(tuple, store.read("daily").collect()))
-    want_daily = sorted(map(tuple, profiles.daily_item_counts(prepare.prepare_orders(raw)).collect()))
-    assert daily == want_daily
-
-
-def test_replayed_batch_is_applied_once(spark):
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    store = TableStore(spark, f"{base}/store")
-    changes = spark.createDataFrame([("o1", 1, "u1", D, "s1", ["a"], True)], so.CHANGE_SCHEMA)
-    so.apply_daily_changes(store, "daily", changes, 0)
-    so.apply_daily_changes(store, "daily", changes, 0)
-    assert store.read("daily").first()["orders"] == 1
+def late(days):
+    return T0 + dt.timedelta(days=days)
+
+
+# Made-up landing rows in four files: copies, late corrections, a basket that empties, null stores and dates.
+LANDED = [
+    [("u1", "o1", D, "s1", ["a", "b"], T0), ("u1", "o1", D, "s1", ["a", "b"], T0), ("u4", "o5", D, None, ["a"], T0)],
+    [("u2", "o2", D, "s2", ["b", None, "b"], T0), ("u1", "o3", None, "s1", ["c"], T0), ("u4", "o6", D, None, ["a"], T0)],
+    [("u1", "o1", D, "s2", ["a"], late(30)), ("u2", "o2", D, "s2", [None], late(31)), ("u4", "o7", D, "s1", ["b"], late(2))],
+    [("u3", "o4", D, None, ["a", "c"], late(31)), ("u1", "o1", D, "s1", ["a", "b"], late(1)),
+     ("u4", "o8", D, None, ["a"], late(3)), ("u4", "o9", D, "s1", ["a"], late(3))],
+]
+
+
+def land(spark, rows, schema, folder):
+    """Adds one Parquet file to a table that is a folder."""
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{staged}/t")
+    os.makedirs(folder, exist_ok=True)
+    for f in os.listdir(f"{staged}/t"):
+        if f.endswith(".parquet"):
+            os.link(f"{staged}/t/{f}", f"{folder}/{uuid.uuid4().hex}.parquet")
+
+
+def rows_of(df):
+    return sorted(map(repr, df.collect()))
+
+
+@pytest.mark.parametrize("job, batch", [
+    (jobs.stream_clean_orders, prepare.prepare_orders),
+    (jobs.stream_user_profiles, lambda raw: profiles.user_profiles(prepare.latest_versions(raw))),
+    (jobs.stream_daily_item_counts, lambda raw: profiles.daily_item_counts(prepare.prepare_orders(raw)))])
+def test_order_streams_equal_their_batch_jobs_across_stops(spark, job, batch):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for k, rows in enumerate(LANDED):
+        land(spark, rows, so.ORDER_SCHEMA, f"{tables}/raw_orders.parquet")
+        if k in (1, 3):
+            got = job(spark, tables, max_files=1)
+            raw = spark.read.parquet(f"{tables}/raw_orders.parquet")
+            want = batch(raw)
+            assert rows_of(got.select(*want.columns)) == rows_of(want)
+    # A call with nothing new to read returns the same table.
+    assert rows_of(job(spark, tables).select(*want.columns)) == rows_of(want)
+
+
+def test_null_stores_add_up_over_batches(spark):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for rows in LANDED:
+        land(spark, rows, so.ORDER_SCHEMA, f"{tables}/raw_orders.parquet")
+    got = {r["user_id"]: (r["primary_store"], r["store_visits"], r["total_orders"])
+           for r in jobs.stream_user_profiles(spark, tables, max_files=1).collect()}
+    assert got["u4"] == (None, 3, 5)
+
+
+def test_requests_are_answered_from_lookups_published_meanwhile(spark):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lookup = "lookup_kind string, lookup_key string, recommendations string, published_at timestamp"
+    for day, product in ((0, "x"), (7, "y")):
+        land(spark, [("item", "a", f'[{{"consequent":"{product}","rule_score":0.5}}]', late(day))], lookup,
+             f"{tables}/served_lookups.parquet")
+        land(spark, [(f"r{day}", "anonymous", None, ["a"], late(day + 1))], sr.REQUEST_SCHEMA, f"{tables}/cart_requests.parquet")
+        answers = jobs.stream_request_scoring(spark, tables)
+    assert {r["request_id"]: r["products"] for r in answers.collect()} == {"r0": ["x"], "r7": ["y"]}
+    want = serving.recommend_requests_as_of(spark.read.parquet(f"{tables}/cart_requests.parquet"),
+                                            spark.read.parquet(f"{tables}/served_lookups.parquet"))
+    assert rows_of(answers) == rows_of(want)
+
+
+def test_small_batches_leave_other_parts_alone(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    orders = PartedTable(store, "orders", so.ORDER_SCHEMA)
+    many = [("u", f"o{i}", D, "s", ["a"], T0) for i in range(300)]
+    so.apply_landed(orders, spark.createDataFrame(many, so.ORDER_SCHEMA), 0)
+    before = dict(orders.parts)
+    one = spark.createDataFrame([("u", "o1", D, "s", ["b"], late(1))], so.ORDER_SCHEMA)
+    so.apply_landed(orders, one, 1)
+    assert len(before) == so.PARTS and sum(before[p] != orders.parts[p] for p in before) == 1
+    # A replayed batch changes nothing, not even for a table opened anew.
+    again = PartedTable(store, "orders", so.ORDER_SCHEMA)
+    so.apply_landed(again, one, 1)
+    assert again.parts == orders.parts and again.read().count() == 300
