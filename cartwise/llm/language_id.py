@@ -67,7 +67,7 @@ class Parser:
         return codes[~(blank & np.concatenate([[True], blank[:-1]]))] if len(codes) else codes
 
     def _walk_table(self, reference: np.ndarray) -> np.ndarray:
-        """The suffix automaton as a table of next places, twice the row start plus 1 where a phrase ends."""
+        """The suffix automaton as a table of next places, twice the row start plus 1 where a new phrase begins."""
         following, link, length, last = [{}], [-1], [0], 0
         for c in reference.tolist():
             if c == UNKNOWN:
@@ -94,10 +94,11 @@ class Parser:
                         p = link[p]
                     link[q] = link[state] = copy
             last = state
-        start = np.ones(self.width, np.int32)
+        # The last row is where a phrase has yet to start: at the beginning and after an unknown letter.
+        start = np.full(self.width, 2 * len(following) * self.width + 1, np.int32)
         for c, to in following[0].items():
             start[c] = 2 * to * self.width + 1
-        table = np.tile(start, (len(following), 1))
+        table = np.tile(start, (len(following) + 1, 1))
         for state, edges in enumerate(following):
             for c, to in edges.items():
                 table[state, c] = 2 * to * self.width
@@ -117,15 +118,15 @@ class Parser:
         active = np.searchsorted(-lengths[order], -np.arange(PIECE), side="left")
         counts = np.zeros((len(texts), len(self.languages)), np.int64)
         for k, table in enumerate(self.tables):
-            at = np.zeros(len(owner), np.int32)
-            ended = np.ones(len(owner), np.int32)
+            at = np.full(len(owner), len(table) - self.width, np.int32)
+            begun = np.zeros(len(owner), np.int32)
             for column, n in zip(steps, active):
                 if n == 0:
                     break
                 to = table[at[:n] + column[:n]]
-                ended[:n] += to & 1
+                begun[:n] += to & 1
                 at[:n] = to >> 1
-            np.add.at(counts[:, k], owner[order], ended)
+            np.add.at(counts[:, k], owner[order], begun)
         return counts
 
 
