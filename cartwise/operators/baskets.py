@@ -174,6 +174,33 @@ def recommend_for_carts(carts: DataFrame, rules: DataFrame, k: int = 5, metric:
     return ranked.select(key, "rank", *carry, "consequent", "rule_score")
 
 
+def recommend_from_sets(carts: DataFrame, rules: DataFrame, k: int = 5, key: str = "order_id") -> DataFrame:
+    """Top k items per cart from rules whose consequent may hold several items.
+
+    A matching rule proposes each item of its consequent that the cart lacks.
+    Output: key, rank, consequent, rule_score (the best rule's) and rules (how
+    many propose the item).
+    """
+    single = rules.select("antecedent", F.explode("consequent").alias("consequent"), "confidence", "lift")
+    best = match_rules(carts, single, key).groupBy(key, "consequent").agg(
+        F.max("rule_score").alias("rule_score"), F.count(F.lit(1)).alias("rules"))
+    return top_k_per_key(best, key, "consequent", "rule_score", k).select(key, "rank", "consequent", "rule_score", "rules")
+
+
+def best_seller_hits(cases: DataFrame, counts: DataFrame, k: int = 5) -> int:
+    """Cases whose held-out item is among the k best sellers that the cart lacks.
+
+    ``counts`` has product and count.  A cart of m items can only push the
+    answer down to place k + m, so that many best sellers are enough.
+    """
+    longest = cases.agg(F.coalesce(F.max(F.size("cart")), F.lit(0))).first()[0]
+    top = [r["product"] for r in counts.orderBy(F.col("count").desc(), "product").limit(k + longest).collect()]
+    if not top:
+        return 0
+    offered = F.slice(F.array_except(F.array(*map(F.lit, top)), F.col("cart")), 1, k)
+    return cases.filter(F.array_contains(offered, F.col("added"))).count()
+
+
 def ranked_lists(ranked: DataFrame, key: str, item: str, score: str,
                  item_out: str = "recommendations", score_out: str = "rule_score") -> DataFrame:
     """Long-form ranks folded into parallel arrays per key, in rank order."""

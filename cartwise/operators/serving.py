@@ -77,6 +77,49 @@ def parse_entries(lookups: DataFrame, keep: Iterable[str] = LOOKUP_KEY) -> DataF
         F.coalesce(F.col("_e.rule_score"), F.col("_e.score"), F.lit(0.0)).alias("score"))
 
 
+def lookup_changes(snapshots: DataFrame) -> DataFrame:
+    """What each published version of a lookup changed against the one before it.
+
+    Returns lookup_kind, lookup_key, published_at, replaced_at, the distinct
+    products added and removed (sorted), and whether the first place changed.
+    """
+    versions = snapshots.dropDuplicates([*LOOKUP_KEY, "published_at"])
+    is_list = F.col("recommendations").rlike(r"^\s*\[")
+    products = F.transform(F.when(is_list, F.from_json("recommendations", ENTRY_SCHEMA)),
+                           lambda e: F.coalesce(e["consequent"], e["product"], F.lit("")))
+    listed = versions.select(*LOOKUP_KEY, "published_at", F.coalesce(products, _empty_strings()).alias("new"))
+    before = F.lag(F.struct("published_at", "new")).over(Window.partitionBy(*LOOKUP_KEY).orderBy("published_at"))
+    pairs = listed.withColumn("old", before).filter(F.col("old").isNotNull())
+    return pairs.select(*LOOKUP_KEY, "published_at", F.col("old.published_at").alias("replaced_at"),
+                        F.array_sort(F.array_except("new", "old.new")).alias("added"),
+                        F.array_sort(F.array_except("old.new", "new")).alias("removed"),
+                        (~F.get("new", F.lit(0)).eqNullSafe(F.get("old.new", F.lit(0)))).alias("top_changed"))
+
+
+def recommendation_uptake(answers: DataFrame, requests: DataFrame, cleaned: DataFrame, days: int = 7) -> DataFrame:
+    """How many recommended products known users bought within the following days.
+
+    Orders are summed up per user and date first, so that a user with very
+    many orders and requests does not pair each with each.  Returns
+    request_id, user_id, offered, later_orders and bought.
+    """
+    offers = (answers.filter((F.col("source") == "als") & (F.size("products") > 0))
+              .select("request_id", F.array_distinct("products").alias("products"))
+              .join(requests.select("request_id", "user_id", F.to_date("requested_at").alias("asked")), "request_id"))
+    later = offers.select("request_id", "user_id", "products", F.explode(F.sequence(
+        F.date_add("asked", 1), F.date_add("asked", days))).alias("order_date"))
+    per_day = cleaned.groupBy("user_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    items = cleaned.select("user_id", "order_date", F.explode("order_product_list").alias("product")).distinct()
+    orders = later.join(per_day, ["user_id", "order_date"]).groupBy("request_id").agg(F.sum("n").alias("later_orders"))
+    bought = (later.select("request_id", "user_id", "order_date", F.explode("products").alias("product"))
+              .join(items, ["user_id", "order_date", "product"])
+              .groupBy("request_id").agg(F.countDistinct("product").alias("bought")))
+    return (offers.join(orders, "request_id", "left").join(bought, "request_id", "left")
+            .select("request_id", "user_id", F.size("products").alias("offered"),
+                    F.coalesce("later_orders", F.lit(0)).cast("bigint").alias("later_orders"),
+                    F.coalesce("bought", F.lit(0)).cast("int").alias("bought")))
+
+
 def parse_lookup(live: DataFrame) -> DataFrame:
     """Entries of the live lookups: lookup_kind, lookup_key, pos, product, score."""
     return parse_entries(live)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,10 @@ from cartwise.functions.session import stored
 from cartwise.operators import baskets, prepare, serving
 from cartwise.plans import inputs
 from cartwise.sources.store import TableStore, default_store
+from cartwise.sources.tables import load_orders
 
 TOP_RULES = 20
+BACKTEST_MONTHS = tuple(dt.date(2026, m, 1) for m in range(1, 7))
 
 
 def item_support(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,18 +109,76 @@ def _hit_summary(cases: DataFrame, rules: DataFrame, k: int, metric: str) -> dic
             "hits": row["hits"], "covered": row["covered"], "total": row["total"]}
 
 
-def save_and_reload_rules(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Mined rules stored as a model with parameters and Hit@5, then read back."""
-    store = store or default_store(spark)
+def _store_mined_model(spark: SparkSession, tables_dir: str, store: TableStore) -> str:
     p = inputs.DEFAULT
     m = inputs.mine(spark, tables_dir)
     hit = _hit_summary(prepare.holdout_last_item(m.test), m.rules, p.k, p.metric)
-    params = {"min_count": m.min_count, "min_confidence": p.min_confidence, "k": p.k, "metric": p.metric}
-    save_rule_model(store, m.rules, params, hit)
-    rules, _ = load_rule_model(spark, store.path("rule_model"))
+    params = {"min_count": m.min_count, "min_confidence": p.min_confidence, "k": p.k, "metric": p.metric,
+              "num_rules": m.rules.count()}
+    return save_rule_model(store, m.rules, params, hit)
+
+
+def save_and_reload_rules(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Mined rules stored as a model with parameters and Hit@5, then read back."""
+    rules, _ = load_rule_model(spark, _store_mined_model(spark, tables_dir, store or default_store(spark)))
     return rules.select(*baskets.RULE_COLUMNS)
 
 
+def rule_model_metadata(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The parameters and Hit@5 stored with the saved rule model, as one row."""
+    path = _store_mined_model(spark, tables_dir, store or default_store(spark))
+    return spark.read.schema("min_count bigint, min_confidence double, k int, metric string, num_rules bigint, "
+                             "hit_covered double, hit_all double").json(f"{path}/meta")
+
+
+def multi_rule_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five next items for every evaluation cart from rules with several consequents."""
+    m = inputs.mine(spark, tables_dir)
+    rules = stored(baskets.multi_consequent_rules(m.itemsets, m.n), "multi-rules")
+    return baskets.recommend_from_sets(prepare.holdout_last_item(m.test), rules, inputs.DEFAULT.k)
+
+
+def train_own_orders(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Each item's five best next items, mined from an order table with only the four documented columns.
+
+    Items are display names as written.  Writes own_cleaned_orders, own_rules,
+    own_hit_rate and own_recommendations.
+    """
+    store, p = store or default_store(spark), inputs.DEFAULT
+    landed = load_orders(inputs.read_table(spark, tables_dir, "source_orders").drop("store_id", "ingested_at"))
+    cleaned = store.write("own_cleaned_orders", prepare.prepare_orders(landed, inputs.EXTRAS_NAMES))
+    train, test = prepare.train_test(cleaned, p.train_share, p.seed)
+    n = train.count()
+    itemsets = stored(baskets.frequent_itemsets(train, p.min_count(n), n), "itemsets")
+    rules = store.write("own_rules", baskets.rules_from_itemsets(itemsets, n, p.min_confidence))
+    # Different orders may share an id here, so every case gets a number of its own.
+    cases = stored(prepare.holdout_last_item(test).withColumn("case", F.monotonically_increasing_id()), "own-cases")
+    store.write("own_hit_rate", baskets.hit_rates(cases, rules, (p.k,), (p.metric,), key="case"))
+    items = train.select(F.explode("order_product_list").alias("item"))
+    ranks = stored(baskets.item_lookup_ranks(items, rules, p.k, p.metric, item="item"), "own-ranks")
+    store.write("own_recommendations", baskets.lookup_json(ranks, "item", "consequent", "rule_score", "consequent", "rule_score"))
+    return ranks
+
+
+def backtest_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retraining replayed: Hit@5 of rules from all earlier orders against plain best sellers."""
+    p = inputs.DEFAULT
+    orders = stored(inputs.cleaned(spark, tables_dir).filter("order_date IS NOT NULL"), "dated-orders")
+    rows = []
+    for month in BACKTEST_MONTHS:
+        after = dt.date(month.year + month.month // 12, month.month % 12 + 1, 1)
+        train = orders.filter(F.col("order_date") < F.lit(month))
+        cases = prepare.holdout_last_item(orders.filter((F.col("order_date") >= F.lit(month)) & (F.col("order_date") < F.lit(after))))
+        n = train.count()
+        itemsets = stored(baskets.frequent_itemsets(train, p.min_count(n), n), "itemsets")
+        rules = stored(baskets.rules_from_itemsets(itemsets, n, p.min_confidence), "rules")
+        hits = baskets.rule_hit_rate(cases, rules, p.k, p.metric).first()
+        popular = baskets.best_seller_hits(cases, baskets.item_support(train), p.k)
+        rows.append((month, n, rules.count(), hits["total"], hits["hits"], popular))
+    return spark.createDataFrame(rows, "month date, training_orders bigint, rules bigint, cases bigint, "
+                                       "rule_hits bigint, popular_hits bigint")
+
+
 def train_basket_task(spark: SparkSession, cleaned: DataFrame, catalog: DataFrame, store: TableStore,
                       params: Params = inputs.DEFAULT) -> dict:
     """Split, mine, evaluate, save and publish; returns the Hit@k summary.

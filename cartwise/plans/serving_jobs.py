@@ -27,6 +27,17 @@ def latest_lookups(spark: SparkSession, tables_dir: str, store: TableStore | Non
     return store.write(name, live)
 
 
+def lookup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every published lookup version changed, so that a bad training run is noticed."""
+    return serving.lookup_changes(inputs.snapshots(spark, tables_dir))
+
+
+def recommendation_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether known users bought what they were recommended within a week."""
+    return serving.recommendation_uptake(recommend_requests_as_of(spark, tables_dir), inputs.requests(spark, tables_dir),
+                                         inputs.cleaned(spark, tables_dir))
+
+
 def parse_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries of the live lookups, either field dialect."""
     return serving.parse_lookup(_live(spark, tables_dir))
