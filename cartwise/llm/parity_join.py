@@ -13,10 +13,12 @@ segment is kept as the XOR of its elements' 64-bit hashes.  Segments with few
 elements say little and would gather strangers, so there are half as many
 again as needed, and only the fullest ones of a set take part.
 
-*Verification.*  Sets that meet in segments form clusters.  Clusters are
-compared in blocks of bounded size: packed sketches rule out most pairs, the
-rest are intersected exactly, and only links that connect something new leave
-the task.  Equal sets are one node throughout, however many copies there are.
+*Verification.*  Sets that meet in segments form clusters, which passages
+shared by many texts can make large.  Packed sketches come first: pairs whose
+sketches differ in too many bits cannot link, and what remains connected forms
+smaller clusters.  Only there are the sets themselves compared.  Both steps
+work on blocks of bounded size, and only links that connect something new
+leave a task.  Equal sets are one node, however many copies there are.
 """
 
 from __future__ import annotations
@@ -31,15 +33,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cartwise.functions.joins import broadcast_if_small
-from cartwise.llm.columns import stored
+from cartwise.functions.session import stored
 from cartwise.llm.components import connected_components
 from cartwise.llm.shingles import WordHashes, mixed, shingle_set
 
 BAND_GROWTH = 1.5
 # An odd 64-bit constant that spreads consecutive numbers.
 GOLDEN = 0x9E3779B97F4A7C15
-# Shingles compared at once in one block of a cluster.
+# Shingles, or 64-bit words of sketches, in one block of a cluster.
 BLOCK_SHINGLES = 1_000_000
+SKETCH_WORDS = 64
 # Ids of candidate documents are shipped to every task up to this many.
 BROADCAST_IDS = 2_000_000
 
@@ -142,7 +145,7 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 def _distinct_sets(width: int):
-    """Arrow function giving node, size and sorted shingle hashes of texts, repeats in a batch once."""
+    """Arrow function giving node, size, sorted shingle hashes and packed sketch of texts, repeats in a batch once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -153,55 +156,41 @@ def _distinct_sets(width: int):
             lengths = np.fromiter(map(len, sets.values()), np.int64, len(sets))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(sets), pa.int64()), pa.array(lengths),
-                 _lists(np.concatenate([np.zeros(0, np.int64), *sets.values()]), lengths)], ["node", "n", "shingles"])
+                 _lists(np.concatenate([np.zeros(0, np.int64), *sets.values()]), lengths),
+                 pa.array([packed_sketch(x) for x in sets.values()], pa.binary())], ["node", "n", "shingles", "sketch"])
     return run
 
 
-class _Forest:
-    """Union-find over positions, to skip pairs that are connected already."""
+def packed_sketch(shingles: np.ndarray) -> bytes:
+    """The parity sketch of one set in ``SKETCH_WORDS`` 64-bit words."""
+    places = (shingles.view(np.uint64) >> np.uint64(20)) % np.uint64(64 * SKETCH_WORDS)
+    return np.packbits((np.bincount(places.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1).astype(np.uint8)).tobytes()
 
-    def __init__(self, n: int):
-        self.up = list(range(n))
 
-    def find(self, x: int) -> int:
-        while self.up[x] != x:
-            self.up[x] = self.up[self.up[x]]
-            x = self.up[x]
-        return x
+def _linked(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common >= similarity * (len(a) + len(b) - common) - 1e-9
 
 
-def packed_sketches(sets: list[np.ndarray], n_bits: int) -> np.ndarray:
-    """Parity sketches of ``n_bits`` (a multiple of 64), one row per set."""
-    out = np.empty((len(sets), n_bits // 64), np.uint64)
-    for i, s in enumerate(sets):
-        places = (s.view(np.uint64) >> np.uint64(20)) % np.uint64(n_bits)
-        out[i] = np.packbits((np.bincount(places.astype(np.int64), minlength=n_bits) & 1).astype(np.uint8)).view(np.uint64)
-    return out
+def links_between(part: pd.DataFrame, similarity: float) -> list[tuple[int, int]]:
+    """Links among the sets of a block or between two, each joining parts not joined before.
 
-
-def links_between(nodes: np.ndarray, sets: list[np.ndarray], left: np.ndarray, similarity: float) -> list[tuple[int, int]]:
-    """Links that connect the sets of a block, each between parts not connected before.
-
-    ``left`` marks the sets to compare with all later ones; others are only
-    compared with those.  Sets must be in ascending order of size.
+    ``part`` is in ascending order of size ``n``.  Without a column
+    ``shingles``, a link means that the sketches allow one.
     """
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    n_bits = 64 * max(4, min(1024, most_different(2 * int(sizes.max()), similarity) // 6))
-    sketches = packed_sketches(sets, n_bits)
-    forest, links = _Forest(len(sets)), []
+    nodes, sizes = part["node"].to_numpy(), part["n"].to_numpy()
+    left = (part["block"] == part["left_block"]).to_numpy()
+    sets = list(part["shingles"]) if "shingles" in part else None
+    sketches = np.frombuffer(b"".join(part["sketch"]), np.uint64).reshape(len(part), SKETCH_WORDS)
+    group, links = np.arange(len(part)), []
     for i in np.flatnonzero(left):
-        # Partners among the sets marked too are met once, from the smaller side.
-        rest = np.arange(i + 1, len(sets)) if left.all() else np.flatnonzero(~left)
-        rest = rest[(np.minimum(sizes[rest], sizes[i]) >= similarity * np.maximum(sizes[rest], sizes[i]) - 1e-9)]
+        rest = np.arange(i + 1, len(part)) if left.all() else np.flatnonzero(~left)
+        low, high = np.minimum(sizes[rest], sizes[i]), np.maximum(sizes[rest], sizes[i])
+        rest = rest[(low >= similarity * high - 1e-9) & (group[rest] != group[i])]
         allowed = (1 - similarity) / (1 + similarity) * (sizes[rest] + sizes[i]) + 1e-9
-        near = rest[np.bitwise_count(sketches[rest] ^ sketches[i]).sum(1, dtype=np.int64) <= allowed]
-        for j in near:
-            a, b = forest.find(i), forest.find(j)
-            if a == b:
-                continue
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if common >= similarity * (sizes[i] + sizes[j] - common) - 1e-9:
-                forest.up[max(a, b)] = min(a, b)
+        for j in rest[np.bitwise_count(sketches[rest] ^ sketches[i]).sum(1, dtype=np.int64) <= allowed]:
+            if group[j] != group[i] and (sets is None or _linked(sets[i], sets[j], similarity)):
+                group[group == group[j]] = group[i]
                 links.append((int(nodes[i]), int(nodes[j])))
     return links
 
@@ -211,22 +200,21 @@ def _compare(similarity: float):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         links = []
         for _, part in rows.groupby(["cluster", "left_block", "right_block"], sort=False):
-            part = part.drop_duplicates(["node", "block"]).sort_values(["n", "node"])
-            left = (part["block"] == part["left_block"]).to_numpy()
-            links += links_between(part["node"].to_numpy(), list(part["shingles"]), left, similarity)
+            links += links_between(part.drop_duplicates(["node", "block"]).sort_values(["n", "node"]), similarity)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
     return run
 
 
 def _node_links(candidates: DataFrame, clusters: DataFrame, similarity: float) -> DataFrame:
-    """Verified links (a, b) among candidate nodes (node, n, shingles) of the same cluster.
+    """Links (a, b) among candidates (node, n, sketch, and shingles to verify them) of the same cluster.
 
     A cluster's sets are lined up by size and cut into blocks; a block meets
     itself and the later blocks whose smallest set is not too large for it.
     """
+    load = F.col("n") if "shingles" in candidates.columns else F.lit(2 * SKETCH_WORDS)
     upto = Window.partitionBy("cluster").orderBy("n", "node").rowsBetween(Window.unboundedPreceding, -1)
     placed = (candidates.select("node", "n").distinct().join(clusters.select("node", F.col("root").alias("cluster")), "node")
-              .withColumn("block", F.floor(F.coalesce(F.sum("n").over(upto), F.lit(0)) / BLOCK_SHINGLES)))
+              .withColumn("block", F.floor(F.coalesce(F.sum(load).over(upto), F.lit(0)) / BLOCK_SHINGLES)))
     placed = stored(placed, "near-blocks")
     blocks = placed.groupBy("cluster", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     pairs = (blocks.alias("x").join(blocks.alias("y"), F.expr(
@@ -234,13 +222,13 @@ def _node_links(candidates: DataFrame, clusters: DataFrame, similarity: float) -
              .select("x.cluster", F.col("x.block").alias("left_block"), F.col("y.block").alias("right_block")))
     meets = F.explode(F.array_distinct(F.array("left_block", "right_block"))).alias("block")
     tasks = pairs.select("cluster", "left_block", "right_block", meets)
-    total = placed.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    total = placed.agg(F.coalesce(F.sum(load), F.lit(0))).first()[0]
     # Small clusters share a bin; every pair of blocks of a large one is a bin of its own.
     bins = max(1, 2 * total // BLOCK_SHINGLES)
     bin_key = F.when((F.col("left_block") == 0) & (F.col("right_block") == 0), F.pmod(F.xxhash64("cluster"), F.lit(bins))) \
         .otherwise(F.xxhash64("cluster", "left_block", "right_block"))
     work = placed.join(tasks, ["cluster", "block"]).withColumn("bin", bin_key)
-    return (candidates.select("node", "shingles").join(broadcast_if_small(work, BROADCAST_IDS), "node")
+    return (candidates.drop("n").join(broadcast_if_small(work, BROADCAST_IDS), "node")
             .groupBy("bin").applyInPandas(_compare(similarity), "a long, b long"))
 
 
@@ -272,8 +260,9 @@ def near_duplicates(docs: DataFrame, similarity: float, width: int) -> DataFrame
                     .select("doc_id").distinct(), "near-candidates")
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
              .join(broadcast_if_small(wanted, BROADCAST_IDS), "doc_id", "left_semi").select("text"))
-    candidates = stored(texts.mapInArrow(_distinct_sets(width), "node long, n long, shingles array<long>"), "near-sets")
-    groups = connected_components(_node_links(candidates, clusters, similarity))
+    candidates = stored(texts.mapInArrow(_distinct_sets(width), "node long, n long, shingles array<long>, sketch binary"), "near-sets")
+    possible = connected_components(_node_links(candidates.drop("shingles"), clusters, similarity))
+    groups = connected_components(_node_links(candidates, possible, similarity))
 
     with_root = seen.select("doc_id", "n_shingles", "node").join(groups, "node", "left") \
         .withColumn("root", F.coalesce("root", "node"))
@@ -290,4 +279,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int =
     copies = stored(near_duplicates(docs, similarity, width).filter("doc_id <> component_id")
                     .select(F.col("doc_id").alias("copy_id")).distinct(), "near-copies")
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(copies, F.expr("row.doc_id = copy_id"), "left_anti").select("row.*")
+    return rows.join(broadcast_if_small(copies, BROADCAST_IDS), F.expr("row.doc_id = copy_id"), "left_anti").select("row.*")
