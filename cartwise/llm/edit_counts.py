@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartwise.llm.columns import stored
+from cartwise.functions.session import stored
 
 LEAF_CHARS = 256
 # Pieces that a Python worker remembers the token count of.
@@ -178,16 +178,19 @@ def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer_j
 
     ``edits`` has doc_id, seq (the order to apply them in), start, removed
     (characters) and inserted (text); a null start or removed is 0.  ``trees``
-    is the result of ``token_trees`` on ``docs``, with one row per doc_id.
+    is the result of ``token_trees`` on ``docs``; rows of a doc_id must have one text.
     Documents without edits keep their numbers; edits of unknown or null ids
     have no effect.  Returns doc_id, text, n_tokens_before, n_tokens,
     n_encoded_chars (what the edits had encoded), tree_chars and tree_tokens.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    per_doc = (edits.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("seq", "start", "removed", "inserted"))).alias("edits")))
-    joined = (docs.select("doc_id", "text").alias("d").join(trees.alias("t"), F.expr("d.doc_id <=> t.doc_id"))
-              .join(per_doc.alias("e"), F.expr("d.doc_id = e.doc_id"), "left")
-              .select("d.doc_id", "d.text", "t.tree_chars", "t.tree_tokens", "e.edits"))
+    # One key without nulls for all three tables, so that each is shuffled once.
+    key = F.to_json(F.struct("doc_id")).alias("key")
+    per_doc = (edits.filter("doc_id IS NOT NULL").select(key, F.struct("seq", "start", "removed", "inserted").alias("edit"))
+               .groupBy("key").agg(F.sort_array(F.collect_list("edit")).alias("edits")))
+    single = trees.select(key, "tree_chars", "tree_tokens").dropDuplicates(["key"])
+    joined = (docs.select(key, "doc_id", "text").join(single.join(per_doc, "key", "left"), "key")
+              .select("doc_id", "text", "tree_chars", "tree_tokens", "edits"))
     return joined.mapInArrow(_apply(tokenizer_json), f"doc_id {kind}, text string, n_tokens_before long, n_tokens long, "
                              "n_encoded_chars long, tree_chars array<int>, tree_tokens array<int>")
 
@@ -200,5 +203,5 @@ def recount_after_edits(docs: DataFrame, edits: DataFrame, tokenizer_path: str)
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
     trees = stored(token_trees(docs, tokenizer_json), "token-trees")
-    return (apply_edits(docs, trees.dropDuplicates(["doc_id"]), edits, tokenizer_json)
+    return (apply_edits(docs, trees, edits, tokenizer_json)
             .select("doc_id", "n_tokens_before", "n_tokens", "n_encoded_chars"))
