@@ -1,12 +1,10 @@
-"""Helpers shared by the corpus operators: word columns and tables kept in shared storage."""
+"""Columns shared by the corpus operators."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartwise.functions.session import scratch_path
-
 # A word is a run of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -14,15 +12,3 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 def word_count(text: Column) -> Column:
     """Number of words in ``text`` as a long; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Cuts the lineage, so that neither a second use nor a lost executor runs
-    the steps before it again.  The files stay for as long as the returned
-    DataFrame may be read; whoever owns the checkpoint folder expires them.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

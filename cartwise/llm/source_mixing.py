@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from cartwise.llm.columns import stored, word_count
+from cartwise.functions.session import stored
+from cartwise.llm.columns import word_count
 
 # Hash ranges per source in which words are summed before the cut is located.
 RANGE_BITS = 12

@@ -30,8 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from cartwise.functions.session import scratch_path
-from cartwise.llm.columns import stored
+from cartwise.functions.session import scratch_path, stored
 
 MAGIC = b"TOKZ0001"
 FOOTER = "<QQQQ"
