@@ -8,7 +8,8 @@ from the centre by Mahalanobis distance are rejected, which catches unusual
 combinations that no single limit would.
 
 Each concentration step is a grouped aggregation over one small row per
-document; estimates are one row per group.
+document; estimates are one row per group and are broadcast, so that the
+documents of a large group stay spread over many tasks.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ P = len(STATISTICS)
 # Share of documents that the estimates rest on.
 CORE = 0.75
 STEPS = 4
-# Groups with fewer documents are judged with all of their language, then with all documents.
+# Documents of smaller groups are judged by all of their language, or by the whole table if that is small too.
 MIN_GROUP = 200
 # Median of the chi-squared distribution with 7 degrees of freedom, and the distance that rejects.
 CHI2_MEDIAN = 6.346
@@ -116,14 +117,24 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _with_groups(stats: DataFrame) -> DataFrame:
-    """Adds ``group``: language and source, or a wider group where those have few documents."""
-    sizes = stats.filter("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
-    by_lang = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    groups = (sizes.alias("s").join(by_lang.alias("l"), F.expr("s.lang <=> l.lang"))
-              .select("s.lang", "s.source", F.when(F.col("n") >= MIN_GROUP, F.concat(F.lit("source "), F.to_json(F.struct("s.lang", "s.source"))))
-                      .when(F.col("n_lang") >= MIN_GROUP, F.concat(F.lit("language "), F.to_json(F.struct("s.lang")))).otherwise("all").alias("group")))
-    return (stats.alias("d").join(groups.alias("g"), F.expr("d.lang <=> g.lang AND d.source <=> g.source"), "left")
-            .select("d.*", F.coalesce("g.group", F.lit("all")).alias("group")))
+    """Adds ``group``, the narrowest group with enough documents, and ``groups``, all whose estimates a document enters.
+
+    A document belongs to its language and source, to its language and to the
+    whole table.  Groups that nothing is judged by are left out of ``groups``.
+    """
+    source = F.concat(F.lit("source "), F.to_json(F.struct("s.lang", "s.source")))
+    language = F.concat(F.lit("language "), F.to_json(F.struct("s.lang")))
+    sizes = stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    by_lang = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("n_least"))
+    least = by_lang.agg(F.min("n_lang").alias("n_least_lang"))
+    large, large_lang = F.col("n") >= MIN_GROUP, F.col("n_lang") >= MIN_GROUP
+    entered = F.array(F.when(large, source), F.when(large_lang & (F.col("n_least") < MIN_GROUP), language),
+                      F.when(F.col("n_least_lang") < MIN_GROUP, F.lit("all")))
+    groups = (sizes.alias("s").join(by_lang.alias("l"), F.expr("s.lang <=> l.lang")).crossJoin(F.broadcast(least))
+              .select("s.lang", "s.source", F.when(large, source).when(large_lang, language).otherwise("all").alias("group"),
+                      F.array_compact(entered).alias("groups")))
+    return (stats.alias("d").join(groups.alias("g"), F.expr("d.lang <=> g.lang AND d.source <=> g.source"))
+            .select("d.*", "g.group", "g.groups"))
 
 
 def _distance(x: str, mean: str, precision: str) -> Column:
@@ -158,13 +169,13 @@ def robust_estimates(stats: DataFrame) -> DataFrame:
     estimates = stored(stats.groupBy("group").agg(medians.alias("mean")).withColumn("precision", F.lit(start)), "outlier-estimates")
     rows = stats.select("group", "x")
     for _ in range(STEPS):
-        near = rows.join(estimates, "group").withColumn("d2", _distance("x", "mean", "precision")).select("group", "x", "d2")
+        near = rows.join(F.broadcast(estimates), "group").withColumn("d2", _distance("x", "mean", "precision")).select("group", "x", "d2")
         reach = near.groupBy("group").agg(F.percentile_approx("d2", CORE, 1000).alias("reach"))
-        sums = (near.join(reach, "group").filter("d2 <= reach").groupBy("group")
+        sums = (near.join(F.broadcast(reach), "group").filter("d2 <= reach").groupBy("group")
                 .agg(F.count("*").alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in range(P)]).alias("s"),
                      F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(P) for j in range(i, P)]).alias("q")))
         estimates = stored(sums.mapInPandas(_estimates, "group string, mean array<double>, precision array<double>"), "outlier-estimates")
-    middle = (rows.join(estimates, "group").groupBy("group")
+    middle = (rows.join(F.broadcast(estimates), "group").groupBy("group")
               .agg(F.percentile_approx(_distance("x", "mean", "precision"), 0.5, 1000).alias("median")))
     return stored(estimates.join(middle, "group").select(
         "group", "mean", "precision", (CHI2_MEDIAN / F.greatest("median", F.lit(CHI2_MEDIAN / 4))).alias("scale")), "outlier-estimates")
@@ -182,8 +193,8 @@ def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFr
     """
     stats = stored(text_statistics(docs), "text-statistics")
     grouped = _with_groups(stats)
-    estimates = robust_estimates(grouped.filter("NOT base_failed").select("group", "x"))
+    estimates = robust_estimates(grouped.filter("NOT base_failed").select(F.explode("groups").alias("group"), "x"))
     distance = F.coalesce(_distance("x", "mean", "precision") * F.col("scale"), F.lit(0.0))
-    return (grouped.join(estimates, "group", "left").withColumn("distance", distance)
+    return (grouped.join(F.broadcast(estimates), "group", "left").withColumn("distance", distance)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & (F.col("distance") <= max_distance)).alias("kept"), "distance"))

@@ -42,5 +42,19 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert not {i for i in kept if i >= 1000} and len(kept) >= 895
 
 
+def test_rare_sources_and_languages_are_judged_by_wider_groups(spark):
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(400)]
+    plain = lambda: " ".join(rng.choices(vocabulary, k=rng.randint(60, 300))).capitalize() + "."
+    # Made-up junk: every word is followed by a bar.
+    junk = lambda: plain().replace(" ", " | ")
+    rows = [(i, plain(), "en", "large", 0, 0) for i in range(600)]
+    rows += [(1000, junk(), "en", "lone", 0, 0), (1001, junk(), None, None, 0, 0)]
+    rows += [(1010 + i, junk(), "en", "few", 0, 0) for i in range(8)]
+    rows += [(2000, plain(), "en", "rare", 0, 0), (2001, plain(), "xx", None, 0, 0), (2002, plain(), None, "large", 0, 0)]
+    kept = {r.doc_id for r in judge_quality(spark.createDataFrame(rows, DOCS)).filter("kept").collect()}
+    assert {i for i in kept if i >= 1000} == {2000, 2001, 2002} and len(kept) >= 595
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], DOCS)).count() == 0
