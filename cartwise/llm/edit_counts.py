@@ -134,20 +134,20 @@ def _build(tokenizer_json: str):
         for batch in batches:
             trees = [TokenTree.of(t.as_py() or "", counts) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([t.tokens[1] for t in trees], pa.int64()),
+                [batch.column(0), batch.column(2), pa.array([t.tokens[1] for t in trees], pa.int64()),
                  pa.array([t.chars for t in trees], pa.list_(pa.int32())), pa.array([t.tokens for t in trees], pa.list_(pa.int32()))],
-                ["doc_id", "n_tokens", "tree_chars", "tree_tokens"])
+                ["doc_id", "text_hash", "n_tokens", "tree_chars", "tree_tokens"])
     return run
 
 
 def token_trees(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """The segment tree of every document: doc_id, n_tokens, tree_chars, tree_tokens.
+    """The segment tree of every document: doc_id, text_hash, n_tokens, tree_chars, tree_tokens.
 
     A null text counts as an empty one, with 0 tokens.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        _build(tokenizer_json), f"doc_id {kind}, n_tokens long, tree_chars array<int>, tree_tokens array<int>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        _build(tokenizer_json), f"doc_id {kind}, text_hash long, n_tokens long, tree_chars array<int>, tree_tokens array<int>")
 
 
 def _apply(tokenizer_json: str):
@@ -178,21 +178,23 @@ def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer_j
 
     ``edits`` has doc_id, seq (the order to apply them in), start, removed
     (characters) and inserted (text); a null start or removed is 0.  ``trees``
-    is the result of ``token_trees`` on ``docs``; rows of a doc_id must have one text.
-    Documents without edits keep their numbers; edits of unknown or null ids
-    have no effect.  Returns doc_id, text, n_tokens_before, n_tokens,
-    n_encoded_chars (what the edits had encoded), tree_chars and tree_tokens.
+    is the result of ``token_trees`` on ``docs``.  If a doc_id has several
+    texts, its edits apply to each of them.  Documents without edits keep their
+    numbers; edits of unknown or null ids have no effect.  Returns doc_id, text,
+    n_tokens_before, n_tokens, n_encoded_chars (what the edits had encoded),
+    tree_chars, tree_tokens and text_hash (of the edited text).
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    # One key without nulls for all three tables, so that each is shuffled once.
-    key = F.to_json(F.struct("doc_id")).alias("key")
+    # A key without nulls.  Edits find the hashes of their texts first, so that documents and trees are shuffled once.
+    key, text = F.to_json(F.struct("doc_id")).alias("key"), ["key", "text_hash"]
     per_doc = (edits.filter("doc_id IS NOT NULL").select(key, F.struct("seq", "start", "removed", "inserted").alias("edit"))
                .groupBy("key").agg(F.sort_array(F.collect_list("edit")).alias("edits")))
-    single = trees.select(key, "tree_chars", "tree_tokens").dropDuplicates(["key"])
-    joined = (docs.select(key, "doc_id", "text").join(single.join(per_doc, "key", "left"), "key")
+    per_text = trees.filter("doc_id IS NOT NULL").select(key, "text_hash").distinct().join(per_doc, "key")
+    single = trees.select(key, "text_hash", "tree_chars", "tree_tokens").dropDuplicates(text)
+    joined = (docs.select(key, F.xxhash64("text").alias("text_hash"), "doc_id", "text").join(single.join(per_text, text, "left"), text)
               .select("doc_id", "text", "tree_chars", "tree_tokens", "edits"))
     return joined.mapInArrow(_apply(tokenizer_json), f"doc_id {kind}, text string, n_tokens_before long, n_tokens long, "
-                             "n_encoded_chars long, tree_chars array<int>, tree_tokens array<int>")
+                             "n_encoded_chars long, tree_chars array<int>, tree_tokens array<int>").withColumn("text_hash", F.xxhash64("text"))
 
 
 def recount_after_edits(docs: DataFrame, edits: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -38,3 +38,14 @@ def test_tables(spark):
     assert got[1].n_encoded_chars < 600 and (got[2].n_tokens_before, got[2].n_tokens) == (0, n("new text"))
     assert got[3].n_tokens == got[3].n_tokens_before and got[None].n_encoded_chars == 0
     assert recount_after_edits(docs.limit(0), edits, PATH).count() == 0
+
+
+def test_each_text_of_null_and_repeated_ids_is_counted_by_itself(spark):
+    texts = [(None, "no id"), (None, "nor has this longer text"), (None, "no id"), (None, None), (7, "short"), (7, "one two three " * 200), (7, "short")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    edits = spark.createDataFrame([(7, 1, 1000, 3, "seven"), (None, 1, 0, 0, "z")],
+                                  "doc_id long, seq int, start int, removed int, inserted string")
+    n = lambda text: len(Tokenizer.from_file(PATH).encode(text, add_special_tokens=False))
+    edited = lambda i, text: text if i is None else text[:1000] + "seven" + text[1003:]
+    got = [(r.doc_id or 0, r.n_tokens_before, r.n_tokens) for r in recount_after_edits(docs, edits, PATH).collect()]
+    assert sorted(got) == sorted((i or 0, n(t or ""), n(edited(i, t or ""))) for i, t in texts)
