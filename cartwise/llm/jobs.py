@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.llm import benchmark_leaks, extendible_shards, language_id, line_spread, parity_join, quality_outliers, source_mixing, token_files, toxicity
+from cartwise.llm import (benchmark_leaks, exact_copies, extendible_shards, importance_sampling, language_id, line_spread,
+                          parity_join, quality_outliers, source_mixing, token_files, toxicity, vector_clusters)
 from cartwise.sources.tables import read_table
 
 # Relative weights of the sources, given out in turn; a document is repeated at most three times.
@@ -69,3 +70,18 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document."""
     return language_id.identify_languages(documents(spark, tables_dir))
+
+
+def vector_clusters_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings in 16 clusters, with how tight each cluster is."""
+    return vector_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's texts."""
+    return importance_sampling.importance_sample(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def exact_copies_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents repeat the text of another, and which one of each group stays."""
+    return exact_copies.exact_copies(documents(spark, tables_dir))
