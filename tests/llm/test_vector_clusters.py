@@ -62,7 +62,7 @@ def test_few_and_no_vectors(spark):
     assert cluster_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize("scale, least_told", [(12, 0.9), (60, 0.1)])
+@pytest.mark.parametrize("scale, least_told", [(6, 0.9), (60, 0.1)])
 def test_cells_never_name_a_wrong_centroid(scale, least_told):
     vectors = np.floor(scale * np.array(made_up(2000, 16, 5))).astype(np.int64)
     grid = Grid(vectors.min(0), vectors.max(0), vectors.mean(0), vectors.std(0))
