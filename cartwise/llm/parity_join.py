@@ -272,11 +272,17 @@ def near_duplicates(docs: DataFrame, similarity: float, width: int) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id.
 
-    All columns are kept.  Documents without words and rows without an id stay.
+    All columns are kept, and so are all rows without words.  Rows are told
+    apart by their place in the table, so rows that share an id or have none
+    are judged by their texts alone; a row without an id gives way to others.
     """
-    copies = stored(near_duplicates(docs, similarity, width).filter("doc_id <> component_id")
-                    .select(F.col("doc_id").alias("copy_id")).distinct(), "near-copies")
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(broadcast_if_small(copies, BROADCAST_IDS), F.expr("row.doc_id = copy_id"), "left_anti").select("row.*")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("place"), F.col("doc_id").cast("long").alias("id"),
+                              F.struct("*").alias("row")), "near-rows")
+    groups = near_duplicates(rows.select(F.col("place").alias("doc_id"), "row.text"), similarity, width)
+    linked = stored(groups.filter("n_shingles > 0").join(rows.select(F.col("place").alias("doc_id"), "id"), "doc_id")
+                    .select("component_id", F.struct(F.coalesce("id", F.lit(2**63 - 1)), "doc_id").alias("rank")), "near-ranks")
+    kept = linked.groupBy("component_id").agg(F.min("rank").alias("best"))
+    copies = stored(linked.join(kept, "component_id").filter("rank > best").select(F.col("rank.doc_id").alias("place")), "near-copies")
+    return rows.join(broadcast_if_small(copies, BROADCAST_IDS), "place", "left_anti").select("row.*")

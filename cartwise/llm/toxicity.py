@@ -1,10 +1,11 @@
 """Toxicity scores from a weighted grammar of clauses.
 
 Five small transducers read the marked words of a clause from left to right.
-The first weakens what is negated, the second what is reported speech, the
-others let insults and threats count more when a person is their target.
-Composed, they are one machine that turns "you are an idiot" into a strong
-match and "he said that you are no idiot" into a weak one.
+The first weakens what is negated, the second notes reported speech, the third
+finds out what is aimed at a person, and the last two match insults and
+threats; a threat needs a target, before or after it.  Composed, they are one
+machine that turns "you are an idiot" into a strong match and "he said that
+you are no idiot" into a weak one.
 
 The insult vocabulary starts from a short list and grows by words and word
 stems that labelled toxic texts use far more often than others.  A logistic
@@ -15,8 +16,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import ahocorasick
 import numpy as np
@@ -25,7 +27,6 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.joins import broadcast_if_small
 from cartwise.functions.session import stored
 from cartwise.llm.folds import held_out
 from cartwise.llm.toxicity_words import INSULTS, NEGATIONS, REPORTS, TARGETS, THREATS
@@ -51,56 +52,52 @@ Transducer = dict[tuple[str, str], tuple[str, str, float]]
 NEGATION: Transducer = {
     ("plain", "negation"): ("negated", "", 1.0),
     ("negated", "insult"): ("plain", "insult", 0.4),
-    ("negated", "threat"): ("plain", "threat", 0.3),
+    ("negated", "threat"): ("plain", "weak threat", 1.0),
     ("negated", "gap"): ("plain", "gap", 1.0),
 }
-REPORTED: Transducer = {
-    ("plain", "report"): ("reported", "", 1.0),
-    ("reported", "insult"): ("reported", "insult", 0.5),
-    ("reported", "threat"): ("reported", "threat", 0.5),
-}
-INSULT: Transducer = {
+REPORTED: Transducer = {("plain", "report"): ("reported", "", 1.0)}
+TARGET: Transducer = {
     ("plain", "target"): ("aimed", "target", 1.0),
-    ("aimed", "insult"): ("aimed", "match", 1.3),
-    ("plain", "insult"): ("plain", "match", 1.0),
+    ("aimed", "insult"): ("aimed", "insult", 1.3),
+    ("aimed", "threat"): ("aimed", "aimed threat", 1.0),
+    ("aimed", "weak threat"): ("aimed", "aimed threat", 0.3),
 }
+INSULT: Transducer = {("plain", "insult"): ("plain", "match", 1.0)}
+# A threat without a target yet waits for one, and remembers whether it was negated.
 THREAT: Transducer = {
-    ("plain", "target"): ("aimed", "", 1.0),
+    ("plain", "aimed threat"): ("plain", "match", 1.0),
     ("plain", "threat"): ("threatened", "", 1.0),
-    ("aimed", "threat"): ("aimed", "match", 1.0),
-    ("threatened", "target"): ("aimed", "match", 1.0),
+    ("plain", "weak threat"): ("weakly threatened", "", 1.0),
+    ("weakly threatened", "threat"): ("threatened", "", 1.0),
+    ("threatened", "target"): ("plain", "match", 1.0),
+    ("weakly threatened", "target"): ("plain", "match", 0.3),
 }
+# Weight of a whole clause that ends in reported speech, wherever the reporting verb stands.
+REPORTED_CLAUSE = 0.5
 
 
-def compose(first: Transducer, second: Transducer) -> Transducer:
-    """The transducer that feeds what ``first`` writes to ``second``.
+def compose(*machines: Transducer) -> Transducer:
+    """The transducer that feeds what each machine writes to the next.
 
-    Its states are the pairs of their states, written ``a/b``; a machine
-    starts in the state whose parts are all ``plain``.
+    Its states are the machines' states joined by ``/``; a machine starts in
+    ``plain``.
     """
-    symbols = {s for _, s in [*first, *second]}
-    states = lambda machine: {"plain", *(a for a, _ in machine), *(to for to, _, _ in machine.values())}
+    symbols = {symbol for machine in machines for _, symbol in machine}
+    states = [sorted({"plain", *(a for a, _ in m), *(to for to, _, _ in m.values())}) for m in machines]
     out = {}
-    for a in states(first):
-        for b in states(second):
-            for symbol in symbols:
-                a2, written, w = first.get((a, symbol), (a, symbol, 1.0))
-                b2, result, v = second.get((b, written), (b, written, 1.0)) if written else (b, "", 1.0)
-                out[f"{a}/{b}", symbol] = (f"{a2}/{b2}", result, w * v)
+    for state in product(*states):
+        for symbol in symbols:
+            written, factor, after = symbol, 1.0, []
+            for part, machine in zip(state, machines):
+                part, written, weight = machine.get((part, written), (part, written, 1.0)) if written else (part, "", 1.0)
+                after.append(part)
+                factor *= weight
+            out["/".join(state), symbol] = ("/".join(after), written, factor)
     return out
 
 
-def _clause_machine() -> tuple[Transducer, str]:
-    machine, start = NEGATION, "plain"
-    for more in (REPORTED, INSULT, THREAT):
-        renamed = {(a.replace("/", "."), s): (to.replace("/", "."), out, w) for (a, s), (to, out, w) in machine.items()}
-        renamed = {(("plain" if a == start else a), s): (("plain" if to == start else to), out, w)
-                   for (a, s), (to, out, w) in renamed.items()}
-        machine, start = compose(renamed, more), "plain.plain"
-    return machine, "plain/plain"
-
-
-CLAUSE, START = _clause_machine()
+CLAUSE = compose(NEGATION, REPORTED, TARGET, INSULT, THREAT)
+START = "plain/plain/plain/plain/plain"
 
 
 @dataclass
@@ -126,6 +123,12 @@ class Grammar:
         machine.make_automaton()
         return machine
 
+    def scores(self, features: list[tuple[float, float, int]]) -> np.ndarray:
+        """Probability that texts with these features are toxic."""
+        bias, amount, density = self.model
+        x = np.array(features, float).reshape(-1, 3)
+        return 1 / (1 + np.exp(-(bias + amount * x[:, 0] + density * x[:, 1])))
+
 
 def marked_words(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, str, float]]:
     """Vocabulary that begins a word of lower-cased ``text``: (start, end, symbol, weight), best per word."""
@@ -140,21 +143,27 @@ def marked_words(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int,
     return [best[k] for k in sorted(best)]
 
 
+def clause_weight(symbols: Iterable[tuple[str, float]]) -> float:
+    """Matched weight of one clause, given as its symbols and their weights."""
+    state, total = START, 0.0
+    for symbol, weight in symbols:
+        state, written, factor = CLAUSE.get((state, symbol), (state, symbol, 1.0))
+        if written == "match":
+            total += factor * weight
+    return total * REPORTED_CLAUSE if "reported" in state else total
+
+
 def clause_weights(text: str, automaton: ahocorasick.Automaton) -> list[float]:
     """Weight of every matched clause of ``text``."""
-    out, state, total, end = [], START, 0.0, 0
+    clauses, end = [[]], 0
     for start, stop, symbol, weight in marked_words(text, automaton):
         if CLAUSE_END.search(text, end, start):
-            if total:
-                out.append(total)
-            state, total = START, 0.0
+            clauses.append([])
         elif start - end > REACH:
-            state = CLAUSE.get((state, "gap"), (state,))[0]
-        state, written, factor = CLAUSE.get((state, symbol), (state, symbol, 1.0))
-        if written == "match":
-            total += factor * weight
+            clauses[-1].append(("gap", 0.0))
+        clauses[-1].append((symbol, weight))
         end = stop
-    return [*out, total] if total else out
+    return [w for w in map(clause_weight, clauses) if w]
 
 
 def _features(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float, float, int]:
@@ -167,13 +176,11 @@ def _features(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float
 def _score_texts(grammar: Grammar):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = grammar.automaton()
-        bias, amount, density = grammar.model
         for batch in batches:
             rows = [_features(t.as_py(), automaton) for t in batch.column("text")]
             x = np.array(rows, float).reshape(-1, 3)
-            score = 1 / (1 + np.exp(-(bias + amount * x[:, 0] + density * x[:, 1])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(score), pa.array(x[:, 2].astype(np.int64)), pa.array(x[:, 0]), pa.array(x[:, 1])],
+                [batch.column("doc_id"), pa.array(grammar.scores(rows)), pa.array(x[:, 2].astype(np.int64)), pa.array(x[:, 0]), pa.array(x[:, 1])],
                 ["doc_id", "score", "n_clauses", "amount", "density"])
     return run
 
@@ -274,8 +281,18 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """The rows of ``docs`` that are not predicted toxic, with all their columns."""
-    toxic = stored(toxicity_scores(docs, labels, max_labelled).filter("predicted = 1")
-                   .select(F.col("doc_id").alias("toxic_id")).distinct(), "toxic-ids")
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(broadcast_if_small(toxic, 1_000_000), F.col("row.doc_id").eqNullSafe(F.col("toxic_id")), "left_anti").select("row.*")
+    """The rows of ``docs`` whose own text is not predicted toxic, with all their columns.
+
+    Every row is judged by itself, so repeated and missing ids do not matter.
+    """
+    grammar = learn_grammar(docs, labels, max_labelled)
+    # One automaton per Python worker and grammar, however many batches it sees.
+    built: list[ahocorasick.Automaton] = []
+
+    @F.arrow_udf("boolean")
+    def toxic(texts: pa.Array) -> pa.Array:
+        if not built:
+            built.append(grammar.automaton())
+        return pa.array(grammar.scores([_features(t.as_py(), built[0]) for t in texts]) >= TOXIC_FROM)
+
+    return docs.filter(~toxic("text"))

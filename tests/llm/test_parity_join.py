@@ -69,8 +69,11 @@ def test_similar_sets_share_a_key(similarity):
 
 def test_one_document_of_each_group_stays(spark):
     base = " ".join(f"w{k}" for k in range(60))
-    rows = [(3, base, 1, 1), (1, base + " more", 1, 1), (2, "other words", 1, 1), (4, None, 1, 1), (None, base, 1, 1)]
+    rows = [(3, base, 1, 1), (1, base + " more", 1, 1), (2, "other words", 1, 1), (4, None, 1, 1), (None, base, 1, 1),
+            # Shared and missing ids with texts of their own, and a row that repeats another in full.
+            (3, "words of its own", 1, 1), (None, "no id", 1, 1), (None, None, 1, 1), (2, "other words", 1, 1)]
     docs = spark.createDataFrame(rows, DOCS)
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 4, None}
+    want = [rows[1], rows[2], rows[3], *rows[5:8]]
+    assert kept.columns == docs.columns and sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, want))
     assert drop_near_duplicates(spark.createDataFrame([], DOCS)).count() == 0

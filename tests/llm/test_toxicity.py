@@ -2,7 +2,7 @@
 
 import random
 
-from cartwise.llm.toxicity import Grammar, clause_weights, compose, drop_toxic, toxicity_scores
+from cartwise.llm.toxicity import Grammar, clause_weight, clause_weights, compose, drop_toxic, toxicity_scores
 
 DOCS = "doc_id long, text string, score double, toxic string"
 LABELS = "doc_id long, toxic int, text string"
@@ -17,6 +17,49 @@ def test_clauses_are_weighed_by_their_context():
     assert len(clause_weights("you idiot. you fool!", automaton)) == 2
 
 
+def test_negated_and_reported_threats_are_weaker_in_either_word_order():
+    automaton = Grammar({}, (0, 0, 0)).automaton()
+    weight = lambda text: sum(clause_weights(text, automaton))
+    assert weight("i will kill you") > weight("he said i will kill you") > weight("i will not kill you") > 0
+    assert weight("you i will kill") > weight("you i will kill he said") > weight("you i will never kill") > 0
+
+
+def plain_weight(symbols):
+    """The rules applied to a whole clause, without states."""
+    total, waiting, used = 0.0, None, 0
+    for i, (symbol, weight) in enumerate(symbols):
+        before = [s for s, _ in symbols[:i]]
+        since = before[used:]
+        negated = "negation" in since and "gap" not in since[len(since) - since[::-1].index("negation"):]
+        if symbol in ("insult", "threat") and negated:
+            used = i
+        if symbol == "insult":
+            total += weight * (0.4 if negated else 1) * (1.3 if "target" in before else 1)
+        elif symbol == "threat" and "target" in before:
+            total += weight * (0.3 if negated else 1)
+        elif symbol == "threat":
+            waiting = max(waiting or 0, 0.3 if negated else 1)
+        elif symbol == "target" and waiting:
+            total, waiting = total + weight * waiting, None
+    return total * (0.5 if "report" in dict(symbols) else 1)
+
+
+def test_composed_machine_follows_the_rules_on_random_clauses():
+    rng = random.Random(5)
+    for _ in range(3000):
+        symbols = rng.choices(["insult", "threat", "target", "negation", "report", "gap", "insult", "threat"], k=rng.randint(0, 9))
+        clause = [(s, rng.choice([1.0, 3.0]) if s == "insult" else 1.0) for s in symbols]
+        assert abs(clause_weight(clause) - plain_weight(clause)) < 1e-9, clause
+
+
+def test_only_toxic_rows_go_whatever_their_ids(spark):
+    # Made-up texts: a toxic one shares its id with a clean one, and another has no id.
+    bad, good = "you are a stupid idiot and a moron", "a fine day in the park"
+    rows = [(1, bad, 0.1, "a"), (1, good, 0.2, "b"), (None, bad, None, None), (None, good, None, None), (2, None, None, "c")]
+    kept = drop_toxic(spark.createDataFrame(rows, DOCS), spark.createDataFrame([], LABELS))
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(repr(r) for r in rows if r[1] != bad)
+
+
 def test_composition_feeds_one_machine_to_the_next():
     upper = {("plain", "a"): ("plain", "b", 2.0)}
     count = {("plain", "b"): ("seen", "c", 3.0)}
