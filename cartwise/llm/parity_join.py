@@ -35,7 +35,7 @@ from pyspark.sql.window import Window
 from cartwise.functions.joins import broadcast_if_small
 from cartwise.functions.session import stored
 from cartwise.llm.components import connected_components
-from cartwise.llm.shingles import WordHashes, mixed, shingle_set
+from cartwise.llm.shingles import WordHashes, mixed, shingle_set, small_batches
 
 BAND_GROWTH = 1.5
 # An odd 64-bit constant that spreads consecutive numbers.
@@ -148,7 +148,7 @@ def _distinct_sets(width: int):
     """Arrow function giving node, size, sorted shingle hashes and packed sketch of texts, repeats in a batch once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = {}
             for text in batch.column(0):
                 shingles = shingle_set(hashes.of(text.as_py()), width)

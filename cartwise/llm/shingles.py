@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 # Odd multipliers that give each place in a shingle its own weight.
@@ -18,15 +21,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class WordHashes(dict):
-    """Word to 64-bit hash, remembering up to ``limit`` words."""
+    """Word to 64-bit hash, remembering up to ``limit`` words that are not unusually long."""
 
-    def __init__(self, limit: int = 200_000):
+    def __init__(self, limit: int = 100_000):
         super().__init__()
         self.limit = limit
 
     def __missing__(self, word: bytes) -> int:
         h = xxhash.xxh3_64_intdigest(word)
-        if len(self) < self.limit:
+        if len(self) < self.limit and len(word) <= 64:
             self[word] = h
         return h
 
@@ -57,3 +60,10 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         total = total * _STEP + words[k:len(words) - width + 1 + k]
     return np.unique(mixed(total))
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that keep little in memory at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)

@@ -38,8 +38,9 @@ FOOTER_BYTES = struct.calcsize(FOOTER)
 # The dictionary is trained on this many documents; it affects file sizes only.
 DICTIONARY_DOCS = 2_000
 DICTIONARY_BYTES = 64 * 1024
-# Encoded words that a Python worker remembers.
-CACHED_WORDS = 1_000_000
+# Encoded words that a Python worker remembers, and the longest of them, so that they take some 40 MB at most.
+CACHED_WORDS = 200_000
+CACHED_LENGTH = 64
 
 
 class WordEncoder(dict):
@@ -56,7 +57,7 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
-        if len(self) < CACHED_WORDS:
+        if len(self) < CACHED_WORDS and len(word) <= CACHED_LENGTH:
             self[word] = ids
         return ids
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.session import stored
 from cartwise.llm.folds import held_out
+from cartwise.llm.shingles import small_batches
 from cartwise.llm.toxicity_words import INSULTS, NEGATIONS, REPORTS, TARGETS, THREATS
 
 # Labelled documents to learn from, at most; they are drawn by hash.
@@ -194,7 +195,7 @@ def _score(texts: DataFrame, grammar: Grammar) -> DataFrame:
 def _count_units(wanted: frozenset[str] | None):
     """Arrow function counting in how many texts each word and stem occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = Counter()
             for text in batch.column(0):
                 words = set(WORD.findall((text.as_py() or "").lower()))
