@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.baskets import as_clean_cart
 from cartwise.functions.joins import broadcast_if_small
+from cartwise.functions.session import stored
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 METRICS = ("confidence", "lift")
@@ -233,9 +234,12 @@ def predict_carts(requests: DataFrame, rules: DataFrame, k: int = 5, metric: str
 
 
 def hit_rates(cases: DataFrame, rules: DataFrame, ks: tuple[int, ...] = (5,),
-              metrics: tuple[str, ...] = ("confidence",), key: str = "order_id") -> DataFrame:
+              metrics: tuple[str, ...] = ("confidence",)) -> DataFrame:
     """Hit@k of rule recommendations on held-out last items.
 
+    Cases with the same items in the cart and the same item held out are
+    scored once and counted as often as they occur.
+
     One row per metric and k: hits, covered (cases with a recommendation),
     total, hit_covered (null when nothing is covered) and hit_all (0.0 when
     there are no cases).  Matching runs once for all metrics; the held-out
@@ -246,19 +250,22 @@ def hit_rates(cases: DataFrame, rules: DataFrame, ks: tuple[int, ...] = (5,),
     for m in metrics:
         if m not in METRICS:
             raise ValueError(f"metric must be one of {METRICS}, got {m!r}")
-    pairs = match_rules(cases, rules, key, "cart", metrics, carry=("added",))
+    same = cases.groupBy(F.array_sort(F.array_distinct("cart")).alias("cart"), "added").agg(F.count(F.lit(1)).alias("n"))
+    distinct = stored(same.withColumn("case", F.monotonically_increasing_id()), "distinct-cases")
+    pairs = match_rules(distinct, rules, "case", "cart", metrics, carry=("added", "n"))
     names = ["rule_score"] if len(metrics) == 1 else [f"{m}_score" for m in metrics]
-    best = pairs.groupBy(key, "added", "consequent").agg(*[F.max(n).alias(n) for n in names])
+    best = pairs.groupBy("case", "added", "n", "consequent").agg(*[F.max(n).alias(n) for n in names])
     for m, n in zip(metrics, names):
-        w = Window.partitionBy(key).orderBy(F.col(n).desc(), F.col("consequent"))
+        w = Window.partitionBy("case").orderBy(F.col(n).desc(), F.col("consequent"))
         best = best.withColumn(f"_r_{m}", F.row_number().over(w))
     hit = F.col("consequent") == F.col("added")
-    per_case = best.groupBy(key).agg(*[F.min(F.when(hit, F.col(f"_r_{m}"))).alias(f"_h_{m}") for m in metrics])
-    counts = [F.count(F.when(F.col(f"_h_{m}") <= kk, 1)).alias(f"{m}|{kk}") for m in metrics for kk in ks]
-    stats = per_case.agg(F.count(F.lit(1)).alias("covered"), *counts)
+    per_case = best.groupBy("case", "n").agg(*[F.min(F.when(hit, F.col(f"_r_{m}"))).alias(f"_h_{m}") for m in metrics])
+    counts = [F.coalesce(F.sum(F.when(F.col(f"_h_{m}") <= kk, F.col("n"))), F.lit(0)).alias(f"{m}|{kk}")
+              for m in metrics for kk in ks]
+    stats = per_case.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("covered"), *counts)
     cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(kk).alias("k"), F.col(f"`{m}|{kk}`").alias("hits"))
                       for m in metrics for kk in ks])
-    total = cases.count()
+    total = distinct.agg(F.sum("n")).first()[0] or 0
     out = stats.select("covered", F.explode(cells).alias("_c")).select(
         F.col("_c.metric").alias("metric"), F.col("_c.k").cast("int").alias("k"),
         F.col("_c.hits").cast("bigint").alias("hits"), F.col("covered").cast("bigint").alias("covered"),

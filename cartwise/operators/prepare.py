@@ -18,7 +18,6 @@ from cartwise.functions.hashing import prefix_hash, share_threshold
 from cartwise.functions.joins import broadcast_if_small
 
 ORDER_KEYS = ["user_id", "order_id", "order_date", "store_id"]
-CLEANED_COLUMNS = ORDER_KEYS + ["order_product_list"]
 
 
 def latest_versions(orders: DataFrame, key: str = "order_id", ts: str = "ingested_at") -> DataFrame:
@@ -34,6 +33,18 @@ def latest_versions(orders: DataFrame, key: str = "order_id", ts: str = "ingeste
     return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in orders.columns])
 
 
+def placed_orders(raw: DataFrame) -> DataFrame:
+    """One row per order placed, whatever its basket: its latest version.
+
+    A table without landing times has no versions; there, rows equal in user,
+    order, date and store are one order.  Without a column for the store,
+    every store is unknown.
+    """
+    if "store_id" not in raw.columns:
+        raw = raw.withColumn("store_id", F.lit(None).cast("string"))
+    return latest_versions(raw) if "ingested_at" in raw.columns else raw.select(*ORDER_KEYS).distinct()
+
+
 def drop_empty_baskets(orders: DataFrame, col: str = "products") -> DataFrame:
     """Rows whose basket is non-null with at least one element (null elements count)."""
     return orders.filter(has_items(F.col(col)))
@@ -119,21 +130,22 @@ def map_names_to_slugs(orders: DataFrame, catalog: DataFrame, col: str = "produc
     """Display names replaced by catalog slugs, positions kept.
 
     Elements equal to a catalog name (exact strings) become its slug; other
-    elements are dropped.  Rows equal in user, order, date and store merge
-    into one, whose basket lists each slug once, in order of first position.
+    elements are dropped.  Rows equal in user, order, date and, where the table
+    has it, store merge into one, whose basket lists each slug once, in order of first position.
     Rows left with no slug are dropped.
     """
+    keys = [c for c in ORDER_KEYS if c in orders.columns]
     names = broadcast_if_small(catalog_name_map(catalog))
     exploded = (orders.filter(F.col(col).isNotNull())
-                .select(*ORDER_KEYS, F.posexplode(col).alias("_pos", "_name"))
+                .select(*keys, F.posexplode(col).alias("_pos", "_name"))
                 .join(names, "_name"))
     # First position of each slug per order; repeated rows of one order
     # collapse map-side here, so the list collected next holds at most one
     # entry per distinct slug of the order.
-    firsts = exploded.groupBy(*ORDER_KEYS, "_slug").agg(F.min("_pos").alias("_pos"))
-    grouped = firsts.groupBy(*ORDER_KEYS).agg(
+    firsts = exploded.groupBy(*keys, "_slug").agg(F.min("_pos").alias("_pos"))
+    grouped = firsts.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("_pos", "_slug"))).alias("_hits"))
-    return grouped.select(*ORDER_KEYS, F.transform("_hits", lambda h: h["_slug"]).alias(out))
+    return grouped.select(*keys, F.transform("_hits", lambda h: h["_slug"]).alias(out))
 
 
 def prepare_customer_orders(source: DataFrame, catalog: DataFrame,
@@ -147,7 +159,7 @@ def prepare_customer_orders(source: DataFrame, catalog: DataFrame,
     trimmed = (drop_empty_baskets(source)
                .withColumn("products", without_items(without_nulls(F.col("products")), exclude)))
     mapped = map_names_to_slugs(trimmed, catalog, out="order_product_list")
-    return mapped.filter(F.size("order_product_list") > 0).select(*CLEANED_COLUMNS)
+    return mapped.filter(F.size("order_product_list") > 0)
 
 
 def unmapped_product_names(orders: DataFrame, catalog: DataFrame, col: str = "products") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.baskets import contains_item, first_occurrences, has_items
 from cartwise.functions.joins import broadcast_if_small
 from cartwise.functions.numeric import round_4dp_array
+from cartwise.functions.session import stored
 
 LOOKUP_KEY = ["lookup_kind", "lookup_key"]
 
@@ -120,6 +121,25 @@ def recommendation_uptake(answers: DataFrame, requests: DataFrame, cleaned: Data
                     F.coalesce("bought", F.lit(0)).cast("int").alias("bought")))
 
 
+def recommendation_exposure(answers: DataFrame, cleaned: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How often each product was offered and ordered.
+
+    One row per slug of the catalog and per product listed in an answer:
+    user_offers and cart_offers (answers from user lists and from item lists
+    that list it) and orders that contain it, 0 where there are none.
+    """
+    zero = F.lit(0).cast("bigint")
+    offered = answers.select("source", F.explode(F.array_distinct("products")).alias("product")).groupBy("product").agg(
+        F.count_if(F.col("source") == "als").alias("user_offers"), F.count_if(F.col("source") == "mba").alias("cart_offers"))
+    known = catalog.select(F.col("product_slug").alias("product"), zero.alias("user_offers"), zero.alias("cart_offers"))
+    ordered = (cleaned.select(F.explode("order_product_list").alias("product")).groupBy("product")
+               .agg(F.count(F.lit(1)).alias("orders")))
+    shown = offered.unionByName(known).groupBy("product").agg(
+        F.sum("user_offers").alias("user_offers"), F.sum("cart_offers").alias("cart_offers"))
+    return shown.join(ordered, "product", "left").select(
+        "product", "user_offers", "cart_offers", F.coalesce("orders", zero).alias("orders"))
+
+
 def parse_lookup(live: DataFrame) -> DataFrame:
     """Entries of the live lookups: lookup_kind, lookup_key, pos, product, score."""
     return parse_entries(live)
@@ -207,18 +227,15 @@ def entries_for_requests(keys: DataFrame, entries: DataFrame) -> DataFrame:
 def entries_as_of(keys: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Entries of the version of each key that was live at the request's time.
 
-    The version is the one with the greatest published_at at or before
-    requested_at.  Keys join their versions by equality, then the time
-    condition filters, so a key's few weekly versions are all that a request
-    row meets.
+    A version is live from its publication until that of the next one.  Each
+    is parsed once, and requests join the entries valid at their time.
     """
     versions = snapshots.select(*LOOKUP_KEY, "published_at", "recommendations").dropDuplicates(
         LOOKUP_KEY + ["published_at"])
-    cand = (keys.join(versions, LOOKUP_KEY)
-            .filter(F.col("published_at") <= F.col("requested_at")))
-    live = cand.groupBy("request_id", *LOOKUP_KEY).agg(
-        F.max_by("recommendations", "published_at").alias("recommendations"))
-    return parse_entries(live, ["request_id"] + LOOKUP_KEY).select("request_id", "pos", "product", "score")
+    until = F.lead("published_at").over(Window.partitionBy(*LOOKUP_KEY).orderBy("published_at"))
+    entries = parse_entries(versions.withColumn("until", until), [*LOOKUP_KEY, "published_at", "until"])
+    live = (F.col("requested_at") >= F.col("published_at")) & (F.col("until").isNull() | (F.col("requested_at") < F.col("until")))
+    return keys.join(entries, LOOKUP_KEY).filter(live).select("request_id", "pos", "product", "score")
 
 
 def known_user_recs(requests: DataFrame, entries: DataFrame, k: int = 5) -> DataFrame:
@@ -235,6 +252,19 @@ def cart_merge_recs(requests: DataFrame, entries: DataFrame, k: int = 5) -> Data
     return merged_item_recs(anon, resolved, k)
 
 
+def lookup_hits(cases: DataFrame, entries: DataFrame, k: int = 5) -> int:
+    """Evaluation cases whose held-out item is among the products that guests are shown for the cart.
+
+    Equal carts are answered once.  ``entries`` are item lists as from ``parse_lookup``.
+    """
+    same = cases.groupBy("cart", "added").agg(F.count(F.lit(1)).alias("n"))
+    carts = stored(same.groupBy("cart").agg(F.collect_list(F.struct("added", "n")).alias("held_out"))
+                   .withColumn("request_id", F.monotonically_increasing_id()), "distinct-carts")
+    shown = cart_merge_recs(carts.select("request_id", "cart", F.lit("anonymous").alias("mode")), entries, k)
+    held_out = carts.select("request_id", F.inline("held_out")).withColumnRenamed("added", "product")
+    return held_out.join(shown, ["request_id", "product"]).agg(F.sum("n")).first()[0] or 0
+
+
 def _answer(requests: DataFrame, resolve, k: int) -> DataFrame:
     checked = request_errors(requests)
     valid = checked.filter(F.col("error").isNull())

@@ -151,9 +151,7 @@ def train_own_orders(spark: SparkSession, tables_dir: str, store: TableStore | N
     n = train.count()
     itemsets = stored(baskets.frequent_itemsets(train, p.min_count(n), n), "itemsets")
     rules = store.write("own_rules", baskets.rules_from_itemsets(itemsets, n, p.min_confidence))
-    # Different orders may share an id here, so every case gets a number of its own.
-    cases = stored(prepare.holdout_last_item(test).withColumn("case", F.monotonically_increasing_id()), "own-cases")
-    store.write("own_hit_rate", baskets.hit_rates(cases, rules, (p.k,), (p.metric,), key="case"))
+    store.write("own_hit_rate", baskets.hit_rates(prepare.holdout_last_item(test), rules, (p.k,), (p.metric,)))
     items = train.select(F.explode("order_product_list").alias("item"))
     ranks = stored(baskets.item_lookup_ranks(items, rules, p.k, p.metric, item="item"), "own-ranks")
     store.write("own_recommendations", baskets.lookup_json(ranks, "item", "consequent", "rule_score", "consequent", "rule_score"))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.session import stored
 from cartwise.operators import prepare, profiles
-from cartwise.operators.synthetic import build_catalog, generate_orders, order_statistics
+from cartwise.operators.synthetic import build_catalog, generate_orders, order_statistics, order_template
 from cartwise.plans import inputs
 from cartwise.plans.basket_jobs import train_basket_task
 from cartwise.plans.user_jobs import train_user_task
 from cartwise.sources.serving_store import publish_table, table_row_counts
 from cartwise.sources.store import TableStore, default_store, source_tag
+from cartwise.sources.tables import load_orders, table_path
 
 # In-process serving store used when no JDBC URL is configured; it lives
 # only inside this Spark driver's JVM.
@@ -46,6 +47,46 @@ def generate_demo_orders(spark: SparkSession, tables_dir: str, store: TableStore
     return store.write("demo_orders", orders)
 
 
+def template_from_orders(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """A demo template measured from the shop's own orders.
+
+    Also written as a folder of tables, product_catalog and
+    category_affinity, from which demo orders can be generated.
+    """
+    store = store or default_store(spark)
+    catalog = inputs.catalog(spark, tables_dir)
+    template = stored(order_template(inputs.cleaned(spark, tables_dir), catalog), "order-template")
+    weights = template.filter("measure = 'weight'").select(F.col("subject").alias("product_slug"), F.col("value").alias("popularity_weight"))
+    # Of products that share a slug, one stands for it.
+    products = (catalog.groupBy("product_slug").agg(F.max(F.struct("category", "product_name", "base_price", "product_id")).alias("p"))
+                .select("p.product_id", "p.product_name", "product_slug", "p.category", "p.base_price").join(weights, "product_slug"))
+    folder = store.new_folder("order_template")
+    products.write.parquet(table_path(folder, "product_catalog"))
+    (template.filter("measure = 'affinity'")
+     .select(F.col("subject").alias("category_a"), F.col("other").alias("category_b"), F.col("value").alias("affinity"))
+     .write.parquet(table_path(folder, "category_affinity")))
+    store.point("order_template", path=folder)
+    return template
+
+
+def train_customer_orders(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Both models trained on a shop's own export of user, order, date and display names.
+
+    Writes what the training tasks write, with the cleaned orders and the
+    ratings, to a store of its own, and returns the item lookup in long form.
+    Orders without a user count for the rules only.
+    """
+    store = store or TableStore(spark, f"{default_store(spark).root}/customer_run/{source_tag(tables_dir)}")
+    source = load_orders(inputs.read_table(spark, tables_dir, "source_orders").drop("store_id", "ingested_at"))
+    catalog = inputs.catalog(spark, tables_dir)
+    cleaned = store.write("cleaned_orders", prepare.prepare_customer_orders(source, catalog, inputs.EXTRAS_NAMES))
+    of_users = cleaned.filter("user_id IS NOT NULL")
+    store.write("user_item_ratings", prepare.user_item_ratings(of_users))
+    train_basket_task(spark, cleaned, catalog, store)
+    train_user_task(spark, of_users, store)
+    return store.read("mba_lookup_ranks").select("product_slug", "rank", "consequent", "rule_score")
+
+
 def demo_order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How half a million demo orders follow the sizes, popularity and affinities they are made from."""
     catalog = inputs.catalog(spark, tables_dir)
@@ -83,7 +124,7 @@ def publish_task(spark: SparkSession, catalog: DataFrame, store: TableStore) ->
 
 
 def profiles_task(spark: SparkSession, raw: DataFrame, store: TableStore) -> None:
-    store.write("user_profiles", profiles.user_profiles(prepare.latest_versions(raw)))
+    store.write("user_profiles", profiles.user_profiles(prepare.placed_orders(raw)))
 
 
 def prepare_task(spark: SparkSession, raw: DataFrame, store: TableStore) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import profiles, serving
+from cartwise.functions.session import stored
+from cartwise.operators import baskets, prepare, profiles, serving
 from cartwise.plans import inputs
 from cartwise.sources.store import TableStore, default_store, source_tag
 
@@ -38,6 +39,41 @@ def recommendation_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          inputs.cleaned(spark, tables_dir))
 
 
+def recommendation_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the shop offered each product and how often it was ordered."""
+    answers = stored(recommend_requests_as_of(spark, tables_dir).select("source", "products"), "answers")
+    return serving.recommendation_exposure(answers, inputs.cleaned(spark, tables_dir), inputs.catalog(spark, tables_dir))
+
+
+def release_item_lookup(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Retrained item lists against the live ones on held-out items; the better set goes live.
+
+    The live lists are the table released_lookups of this source.  It starts
+    as the published snapshots' newest versions, and only its item lists are
+    replaced, and only if the new ones have more hits.
+    """
+    store, k = store or default_store(spark), inputs.DEFAULT.k
+    name = f"released_lookups/{source_tag(tables_dir)}"
+    live = _live(spark, tables_dir)
+    m = inputs.mine(spark, tables_dir)
+    cases = stored(prepare.holdout_last_item(m.test), "cases")
+    ranks = stored(baskets.item_lookup_ranks(inputs.catalog(spark, tables_dir), m.rules, k), "new-ranks")
+    new = ranks.select(F.lit("item").alias("lookup_kind"), F.col("product_slug").alias("lookup_key"), F.col("rank").alias("pos"),
+                       F.col("consequent").alias("product"), F.col("rule_score").alias("score"))
+    old_hits, new_hits = (serving.lookup_hits(cases, entries, k) for entries in (serving.parse_lookup(live), new))
+    wins = new_hits > old_hits
+    if wins:
+        lists = baskets.lookup_json(ranks, "product_slug", "consequent", "rule_score", "consequent", "rule_score")
+        items = lists.select(F.lit("item").alias("lookup_kind"), F.col("product_slug").alias("lookup_key"), "recommendations",
+                             F.current_timestamp().alias("published_at"))
+        live = live.filter("lookup_kind <> 'item'").select(*items.columns).unionByName(items)
+    store.write(name, live)
+    n = cases.count()
+    rows = [(which, n, hits, hits / n if n else None, released)
+            for which, hits, released in (("live", old_hits, not wins), ("new", new_hits, wins))]
+    return spark.createDataFrame(rows, "lookup string, cases bigint, hits bigint, hit_at_k double, released boolean")
+
+
 def parse_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries of the live lookups, either field dialect."""
     return serving.parse_lookup(_live(spark, tables_dir))

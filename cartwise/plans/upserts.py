@@ -21,7 +21,7 @@ def merge_cleaned(existing: DataFrame, batch: DataFrame, exclude: Iterable[str]
     touched = latest.select("order_id")
     kept = existing.join(touched, "order_id", "left_anti")
     fresh = prepare.clean_orders(latest, exclude)
-    return kept.select(*prepare.CLEANED_COLUMNS).unionByName(fresh.select(*prepare.CLEANED_COLUMNS))
+    return kept.unionByName(fresh.select(*kept.columns))
 
 
 def merge_cleaned_orders(store: TableStore, name: str, batch: DataFrame,

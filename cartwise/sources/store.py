@@ -1,7 +1,7 @@
-"""A folder of Parquet tables, each replaced as a whole or part by part.
+"""A folder of Parquet tables, each replaced as a whole.
 
 Data always goes to a new folder.  A small pointer file beside it names the
-folders in force, and replacing that file by a rename is what publishes them:
+folder in force, and replacing that file by a rename is what publishes it:
 readers see the old table or the new one, and a job that stops half way
 changes nothing.  Two writers of one table are not coordinated; the later
 one wins.
@@ -29,11 +29,11 @@ class _Files:
     def path(self, name: str):
         return self.jvm.org.apache.hadoop.fs.Path(name)
 
-    def is_file(self, name: str) -> bool:
-        return self.fs.exists(self.path(name)) and self.fs.getFileStatus(self.path(name)).isFile()
+    def exists(self, name: str) -> bool:
+        return self.fs.exists(self.path(name))
 
     def read(self, name: str) -> str | None:
-        if not self.fs.exists(self.path(name)):
+        if not self.exists(name):
             return None
         stream = self.fs.open(self.path(name))
         try:
@@ -54,9 +54,11 @@ class _Files:
         context.rename(fresh, self.fs.makeQualified(self.path(name)), how)
 
 
-def is_single_file(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table is one file rather than a folder of files."""
-    return _Files(spark, path).is_file(path)
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """A name for the present contents of a table that is one file; None for a folder of files."""
+    files = _Files(spark, path)
+    status = files.fs.getFileStatus(files.path(path))
+    return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
 
 
 class TableStore:
@@ -97,6 +99,12 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read_folder(self, folder: str, schema: str) -> DataFrame:
+        """The rows of a plain folder that rows are appended to; none if nothing was written yet."""
+        if not self.files.exists(folder):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(folder)
+
     def start_run(self, job: str) -> int:
         """The number of the unfinished run of ``job``, or that of a new one."""
         last = self.pointer(f"_runs/{job}") or {"run": 0, "finished": True}
@@ -116,38 +124,6 @@ class TableStore:
         return (self.pointer(f"_tasks/{task}") or {"run": None})["run"] == run
 
 
-class PartedTable:
-    """A table in numbered parts, of which an update replaces only some.
-
-    The pointer holds the folder of every part and the last stream batch
-    applied, so a batch that is replayed after a stop is applied once.
-    """
-
-    def __init__(self, store: TableStore, name: str, schema: str):
-        self.store, self.name, self.schema = store, name, schema
-        current = store.pointer(name) or {"parts": {}, "batch": -1}
-        self.parts, self.batch = current["parts"], current["batch"]
-
-    def read(self, parts: list[int] | None = None) -> DataFrame:
-        """The whole table, or some of its parts."""
-        folders = [f for p, f in self.parts.items() if parts is None or int(p) in parts]
-        reader = self.store.spark.read.schema(self.schema)
-        return reader.parquet(*folders) if folders else self.store.spark.createDataFrame([], self.schema)
-
-    def write(self, rows: DataFrame, part: str) -> tuple[str, DataFrame]:
-        """Writes new contents of parts, numbered by column ``part``, without publishing them."""
-        folder = self.store.new_folder(self.name)
-        rows.hint("rebalance", part).write.partitionBy(part).parquet(folder)
-        return folder, self.store.spark.read.schema(rows.schema).parquet(folder)
-
-    def publish(self, folder: str, parts: list[int], filled: list[int], part: str, batch: int) -> None:
-        """Puts the written parts in force; of ``parts``, those not ``filled`` are empty now."""
-        self.parts = {p: f for p, f in self.parts.items() if int(p) not in parts}
-        self.parts |= {str(p): f"{folder}/{part}={p}" for p in filled}
-        self.batch = batch
-        self.store.point(self.name, parts=self.parts, batch=batch)
-
-
 def source_tag(tables_dir: str) -> str:
     """A short name for a folder of tables, to keep what is derived from it apart."""
     return hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]

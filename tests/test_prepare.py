@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cartwise.operators import prepare
+from cartwise.operators import prepare, profiles
 from cartwise.sources.tables import SchemaError, load_orders
 
 D = dt.date(2024, 1, 1)
@@ -128,3 +128,14 @@ def test_load_orders_names_the_bad_column(spark):
     missing = spark.createDataFrame([("u", ["a"])], "user_id string, products array<string>")
     with pytest.raises(SchemaError, match="order_id"):
         load_orders(missing)
+
+
+def test_documented_tables_without_store_or_landing_time_are_accepted(spark):
+    rows = [("u1", "o1", None, ["Tea", "Pie"]), ("u1", "o1", None, ["Tea", "Pie"]), ("u1", "o2", None, None), ("u2", "o3", None, ["Gift"])]
+    orders = spark.createDataFrame(rows, "user_id string, order_id string, order_date date, products array<string>")
+    catalog = spark.createDataFrame([("Tea", "tea"), ("Pie", "pie")], "product_name string, product_slug string")
+    mapped = prepare.prepare_customer_orders(orders, catalog)
+    assert mapped.columns == ["user_id", "order_id", "order_date", "order_product_list"]
+    assert [tuple(r) for r in mapped.collect()] == [("u1", "o1", None, ["tea", "pie"])]
+    profile = profiles.user_profiles(prepare.placed_orders(orders)).collect()
+    assert sorted(map(tuple, profile)) == [("u1", None, 2, 2), ("u2", None, 1, 1)]

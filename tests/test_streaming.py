@@ -1,4 +1,4 @@
-"""Streams over tables of several files: stops, restarts, late rows and untouched parts."""
+"""Streams over tables of several files or one replaced file: stops, restarts and late rows."""
 
 import datetime as dt
 import os
@@ -8,10 +8,7 @@ import uuid
 import pytest
 
 from cartwise.operators import prepare, profiles, serving
-from cartwise.sources.store import PartedTable, TableStore
 from cartwise.streaming import jobs
-from cartwise.streaming import orders as so
-from cartwise.streaming import requests as sr
 
 T0 = dt.datetime(2025, 7, 1, 8, 0)
 D = dt.date(2025, 7, 1)
@@ -52,7 +49,7 @@ def rows_of(df):
 def test_order_streams_equal_their_batch_jobs_across_stops(spark, job, batch):
     tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for k, rows in enumerate(LANDED):
-        land(spark, rows, so.ORDER_SCHEMA, f"{tables}/raw_orders.parquet")
+        land(spark, rows, jobs.ORDER_SCHEMA, f"{tables}/raw_orders.parquet")
         if k in (1, 3):
             got = job(spark, tables, max_files=1)
             raw = spark.read.parquet(f"{tables}/raw_orders.parquet")
@@ -65,7 +62,7 @@ def test_order_streams_equal_their_batch_jobs_across_stops(spark, job, batch):
 def test_null_stores_add_up_over_batches(spark):
     tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for rows in LANDED:
-        land(spark, rows, so.ORDER_SCHEMA, f"{tables}/raw_orders.parquet")
+        land(spark, rows, jobs.ORDER_SCHEMA, f"{tables}/raw_orders.parquet")
     got = {r["user_id"]: (r["primary_store"], r["store_visits"], r["total_orders"])
            for r in jobs.stream_user_profiles(spark, tables, max_files=1).collect()}
     assert got["u4"] == (None, 3, 5)
@@ -77,7 +74,7 @@ def test_requests_are_answered_from_lookups_published_meanwhile(spark):
     for day, product in ((0, "x"), (7, "y")):
         land(spark, [("item", "a", f'[{{"consequent":"{product}","rule_score":0.5}}]', late(day))], lookup,
              f"{tables}/served_lookups.parquet")
-        land(spark, [(f"r{day}", "anonymous", None, ["a"], late(day + 1))], sr.REQUEST_SCHEMA, f"{tables}/cart_requests.parquet")
+        land(spark, [(f"r{day}", "anonymous", None, ["a"], late(day + 1))], jobs.REQUEST_SCHEMA, f"{tables}/cart_requests.parquet")
         answers = jobs.stream_request_scoring(spark, tables)
     assert {r["request_id"]: r["products"] for r in answers.collect()} == {"r0": ["x"], "r7": ["y"]}
     want = serving.recommend_requests_as_of(spark.read.parquet(f"{tables}/cart_requests.parquet"),
@@ -85,16 +82,22 @@ def test_requests_are_answered_from_lookups_published_meanwhile(spark):
     assert rows_of(answers) == rows_of(want)
 
 
-def test_small_batches_leave_other_parts_alone(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    orders = PartedTable(store, "orders", so.ORDER_SCHEMA)
-    many = [("u", f"o{i}", D, "s", ["a"], T0) for i in range(300)]
-    so.apply_landed(orders, spark.createDataFrame(many, so.ORDER_SCHEMA), 0)
-    before = dict(orders.parts)
-    one = spark.createDataFrame([("u", "o1", D, "s", ["b"], late(1))], so.ORDER_SCHEMA)
-    so.apply_landed(orders, one, 1)
-    assert len(before) == so.PARTS and sum(before[p] != orders.parts[p] for p in before) == 1
-    # A replayed batch changes nothing, not even for a table opened anew.
-    again = PartedTable(store, "orders", so.ORDER_SCHEMA)
-    so.apply_landed(again, one, 1)
-    assert again.parts == orders.parts and again.read().count() == 300
+def replace_file(spark, rows, schema, path):
+    """Puts a new single-file table in place of the old one."""
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(spark, rows, schema, staged)
+    os.replace(f"{staged}/{os.listdir(staged)[0]}", path)
+
+
+def test_a_replaced_single_file_is_read_again(spark):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lookup = "lookup_kind string, lookup_key string, recommendations string, published_at timestamp"
+    land(spark, [("item", "a", '[{"consequent":"x","rule_score":0.5}]', T0)], lookup, f"{tables}/served_lookups.parquet")
+    for upto in (2, 4):
+        replace_file(spark, [r for part in LANDED[:upto] for r in part], jobs.ORDER_SCHEMA, f"{tables}/raw_orders.parquet")
+        want = prepare.prepare_orders(spark.read.parquet(f"{tables}/raw_orders.parquet"))
+        assert rows_of(jobs.stream_clean_orders(spark, tables).select(*want.columns)) == rows_of(want)
+        replace_file(spark, [(f"r{i}", "anonymous", None, ["a"], late(1)) for i in range(upto)], jobs.REQUEST_SCHEMA,
+                     f"{tables}/cart_requests.parquet")
+        answers = jobs.stream_request_scoring(spark, tables).collect()
+        assert sorted(r["request_id"] for r in answers) == [f"r{i}" for i in range(upto)]

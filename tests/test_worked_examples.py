@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from cartwise.operators import baskets, factorization as fz, prepare, profiles, serving
+from cartwise.operators import baskets, factorization as fz, prepare, profiles, serving, synthetic
 
 D = dt.date(2026, 1, 5)
 T = dt.datetime(2026, 1, 5, 6)
@@ -115,3 +115,35 @@ def test_recommendation_uptake(spark):
     cleaned = spark.createDataFrame([("u1", "o1", day(0), None, ["b"]), ("u1", "o2", day(1), None, ["a", "c"]), ("u1", "o3", day(7), None, ["a"]),
                                      ("u1", "o4", day(8), None, ["b"]), ("u1", "o5", None, None, ["b"])], ORDERS)
     assert sorted(tuples(serving.recommendation_uptake(answers, requests, cleaned))) == [("r1", "u1", 2, 2, 1), ("r2", "u1", 1, 2, 0)]
+
+
+def test_exposure_counts_offers_and_orders(spark, orders, catalog):
+    answers = spark.createDataFrame([("als", ["a", "pie", "a"]), ("mba", ["a"]), ("mba", []), (None, None)], "source string, products array<string>")
+    got = serving.recommendation_exposure(answers, orders, catalog)
+    assert sorted(tuples(got)) == [("a", 1, 1, 3), ("cola", 0, 0, 0), ("crust", 0, 0, 0), ("odds", 0, 0, 0), ("pie", 1, 0, 0)]
+
+
+def test_guests_are_shown_merged_lists_of_their_cart(spark):
+    entries = spark.createDataFrame([("item", "a", 1, "x", 0.5), ("item", "a", 2, "y", 0.4), ("item", "b", 1, "y", 0.3)],
+                                    "lookup_kind string, lookup_key string, pos int, product string, score double")
+    cases = spark.createDataFrame([(["a"], "x"), (["a"], "x"), (["a"], "y"), (["a", "b"], "y"), (["b"], "x"), (["c"], "x")],
+                                  "cart array<string>, added string")
+    assert serving.lookup_hits(cases, entries, k=1) == 3 and serving.lookup_hits(cases, entries, k=2) == 4
+    assert serving.lookup_hits(cases.limit(0), entries) == 0
+
+
+def test_template_measures_first_items_and_what_follows(spark, catalog):
+    # Unknown items do not count; one order starts with Produce, two with Desserts.
+    rows = [("u", f"o{i}", D, "s", items) for i, items in enumerate([["x", "pie", "cola", "cola2"], ["pie"], ["crust", "pie", "cola"], ["x"]])]
+    got = {(m, s, o): v for m, s, o, v in tuples(synthetic.order_template(spark.createDataFrame(rows, ORDERS), catalog))}
+    assert {s: v for (m, s, _), v in got.items() if m == "weight"} == {"pie": 2 / 3, "crust": 1 / 3, "cola": 0.0, "odds": 0.0}
+    assert got["affinity", "Desserts", "Drinks"] == 0.5 and got["affinity", "Desserts", "Desserts"] == 0.0
+    assert got["affinity", "Produce", "Desserts"] == got["affinity", "Produce", "Drinks"] == 1.0
+    assert got["affinity", "Drinks", "Produce"] == synthetic.DEFAULT_AFFINITY and len(got) == 4 + 16
+
+
+def test_equal_cases_count_as_often_as_they_occur(spark, rules):
+    cases = spark.createDataFrame([("o1", ["a"], "b"), ("o1", ["a"], "b"), ("o2", ["a"], "z"), ("o3", ["q"], "b")],
+                                  "order_id string, cart array<string>, added string")
+    row = baskets.rule_hit_rate(cases, rules).first()
+    assert (row["hits"], row["covered"], row["total"]) == (2, 3, 4)
