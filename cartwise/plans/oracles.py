@@ -49,6 +49,8 @@ SQL_FILES: dict[str, str] = {
     "primary_store": "primary_stores",
     "user_profiles": "user_profile_rows",
     "stream_user_profiles": "user_profile_rows",
+    "customer_profiles": "customer_profile_rows",
+    "template_from_orders": "order_template_measures",
     "lookup_profiles": "request_user_profiles",
     "list_users": "first_listed_users",
     "latest_lookups": "live_lookups",
