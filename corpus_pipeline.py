@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame.  Between
 stages the documents are written as Parquet and read again, so a stage works
-on all that its predecessor kept and a failed run can go on from there.
+on all that its predecessor kept, and a lost executor never repeats an earlier
+stage.  A run that fails starts again from the documents.
 """
 
 from __future__ import annotations
