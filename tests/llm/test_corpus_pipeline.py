@@ -16,3 +16,12 @@ def test_stages_follow_each_other(spark, tables):
     assert out.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     ids = {r.doc_id for r in out.select("doc_id").collect()}
     assert ids <= {r.doc_id for r in documents.select("doc_id").collect()} and len(ids) > documents.count() / 4
+
+
+def test_an_empty_corpus_stays_empty(spark, tmp_path):
+    source = os.path.join(data_dir(), "sf0.001")
+    for table in ("documents", "labels", "benchmark"):
+        rows = spark.read.parquet(f"{source}/{table}.parquet")
+        (rows.limit(0) if table == "documents" else rows).write.parquet(f"{tmp_path}/{table}.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert out.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and out.count() == 0
