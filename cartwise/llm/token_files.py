@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import struct
+import threading
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -38,9 +39,11 @@ FOOTER_BYTES = struct.calcsize(FOOTER)
 # The dictionary is trained on this many documents; it affects file sizes only.
 DICTIONARY_DOCS = 2_000
 DICTIONARY_BYTES = 64 * 1024
-# Encoded words that a Python worker remembers, and the longest of them, so that they take some 40 MB at most.
-CACHED_WORDS = 200_000
+# Encoded words that a Python worker remembers, and the longest of them, so that they take some 200 MB at most.
+CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
+# Seconds without a further task after which a worker forgets them.
+IDLE_SECONDS = 5.0
 
 
 class WordEncoder(dict):
@@ -69,7 +72,12 @@ class WordEncoder(dict):
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
+_forget: threading.Timer | None = None
+
+
 def _encoder(tokenizer_json: str) -> WordEncoder:
+    if _forget:
+        _forget.cancel()
     key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
     if key not in _ENCODERS:
         _ENCODERS.clear()
@@ -77,6 +85,14 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
+def _forget_when_idle() -> None:
+    """Frees the encoders unless another task starts soon, so that later stages have the memory."""
+    global _forget
+    _forget = threading.Timer(IDLE_SECONDS, _ENCODERS.clear)
+    _forget.daemon = True
+    _forget.start()
+
+
 def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int) -> bytes:
     """A zstandard dictionary trained on the ids of ``DICTIONARY_DOCS`` documents; empty if there are too few."""
     encoder = WordEncoder(tokenizer_json)
@@ -116,6 +132,7 @@ def _write_partition(folder: str, tokenizer_json: str, end_id: int, dictionary:
             for part in (np.concatenate([np.zeros(0, np.int64), *ids]), counts, offsets):
                 out.write(np.array(part, "<i8").tobytes())
             out.write(struct.pack(FOOTER, len(counts), n_null, encoder.dtype.itemsize, offsets[-1]))
+        _forget_when_idle()
         if counts:
             yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int64()),
                                               "file": [name.rpartition("/")[2]], "n_docs": pa.array([len(counts)], pa.int64()),
