@@ -9,6 +9,8 @@ one row per cart and rule: the one joined on their smallest shared item.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,33 +83,49 @@ def association_rules(train: DataFrame, min_count: int, min_confidence: float =
     return rules_from_itemsets(itemsets, n, min_confidence)
 
 
-def multi_consequent_rules(itemsets: DataFrame, n: int, min_confidence: float = 0.0) -> DataFrame:
-    """Rules for every split of a frequent itemset into two non-empty sides.
+def consequent_levels(itemsets: DataFrame, min_confidence: float = 0.0) -> list[DataFrame]:
+    """Splits of frequent itemsets that reach ``min_confidence``, one table per size of the consequent.
 
-    Each itemset of m items is exploded into the 2^m - 2 bit masks of its
-    antecedent; both sides are looked up in the itemset table by equi-join.
+    An item moved from the antecedent to the consequent never raises the
+    confidence.  So consequents grow by one item at a time, from splits that
+    reached the limit, and only by items that reached it alone.  Every level
+    is stored, as the next one grows from it.
+
+    Columns: _s and _fs (the itemset and its count), antecedent, _fa (its
+    count), consequent, _rest (the itemset's items that may still be added).
     """
-    multi = itemsets.filter(F.size("items") >= 2)
-    masks = multi.select(
-        F.col("items").alias("_s"), F.col("freq").alias("_fs"),
-        F.explode(F.sequence(F.lit(1).cast("long"), F.pow(F.lit(2), F.size("items")).cast("long") - 2)).alias("_m"))
-    def in_mask(x, i):
-        return F.col("_m").bitwiseAND(F.pow(F.lit(2), i).cast("long")) != 0
-
-    splits = masks.select(
-        "_s", "_fs",
-        F.filter("_s", in_mask).alias("antecedent"),
-        F.filter("_s", lambda x, i: ~in_mask(x, i)).alias("consequent"))
-    sides = itemsets.select(F.col("items").alias("_k"), F.col("freq").alias("_f"))
-    a = sides.select(F.col("_k").alias("antecedent"), F.col("_f").alias("_fa"))
-    c = sides.select(F.col("_k").alias("consequent"), F.col("_f").alias("_fc"))
-    rules = splits.join(a, "antecedent").join(c, "consequent")
+    largest = itemsets.agg(F.max(F.size("items"))).first()[0] or 0
+    counts = broadcast_if_small(itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_fa")))
+    grown = itemsets.select(F.col("items").alias("_s"), F.col("freq").alias("_fs"),
+                            F.array().cast("array<string>").alias("consequent"), F.col("items").alias("_rest"))
+    levels = []
+    for size in range(1, largest):
+        longer = grown.filter(F.size("_s") > size).select("_s", "_fs", "consequent", "_rest", F.explode("_rest").alias("_item"))
+        splits = longer.select("_s", "_fs", F.array_append("consequent", F.col("_item")).alias("consequent"),
+                               F.filter("_rest", lambda x: x > F.col("_item")).alias("_rest"))
+        splits = splits.withColumn("antecedent", F.array_except("_s", "consequent")).join(counts, "antecedent")
+        kept = splits.filter(F.col("_fs") / F.col("_fa") >= min_confidence)
+        if size == 1:
+            alone = F.collect_set(F.col("consequent")[0]).over(Window.partitionBy("_s"))
+            kept = kept.withColumn("_rest", F.array_intersect("_rest", alone))
+        grown = stored(kept, f"consequents-of-{size}")
+        levels.append(grown)
+    return levels
+
+
+def multi_consequent_rules(itemsets: DataFrame, n: int, min_confidence: float = 0.0) -> DataFrame:
+    """Rules for every split of a frequent itemset into two non-empty sides."""
+    levels = consequent_levels(itemsets, min_confidence)
+    if not levels:
+        return itemsets.sparkSession.createDataFrame(
+            [], "antecedent array<string>, consequent array<string>, confidence double, lift double, support double")
+    splits = reduce(DataFrame.unionByName, levels)
+    sides = broadcast_if_small(itemsets.select(F.col("items").alias("consequent"), F.col("freq").alias("_fc")))
     conf = F.col("_fs") / F.col("_fa")
-    out = rules.select(
+    return splits.join(sides, "consequent").select(
         "antecedent", "consequent", conf.alias("confidence"),
         (conf / (F.col("_fc") / F.lit(n))).alias("lift"),
         (F.col("_fs") / F.lit(n)).alias("support"))
-    return out.filter(F.col("confidence") >= min_confidence)
 
 
 def top_rules(rules: DataFrame, n: int = 20) -> DataFrame:
@@ -188,18 +206,40 @@ def recommend_from_sets(carts: DataFrame, rules: DataFrame, k: int = 5, key: str
     return top_k_per_key(best, key, "consequent", "rule_score", k).select(key, "rank", "consequent", "rule_score", "rules")
 
 
+def longest_cart(cases: DataFrame) -> int:
+    """Items in the longest cart; 0 without cases."""
+    return cases.agg(F.max(F.size("cart"))).first()[0] or 0
+
+
+def hits_outside_cart(cases: DataFrame, ranked: DataFrame, k: int = 5, per: tuple[str, ...] = ()) -> int:
+    """Cases whose held-out item is among the first k ranked items that the cart lacks.
+
+    ``ranked`` has product and rank (1, 2, ...), with a ranking of its own for
+    each value of the columns ``per``, which the cases share.  The held-out
+    item is offered when its rank, less the cart items ranked before it, is at
+    most k; so no list is built per case.
+    """
+    ranked = broadcast_if_small(ranked.select(*per, "product", "rank"))
+    # Equal cases are looked up once and counted as often as they occur.
+    same = cases.groupBy(*per, F.array_sort(F.array_distinct("cart")).alias("cart"), F.col("added").alias("product")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    near = same.join(ranked, [*per, "product"]).filter(F.col("rank") <= k + F.size("cart")).withColumnsRenamed(
+        {"product": "added", "rank": "_place"})
+    ahead = (near.withColumn("product", F.explode_outer("cart")).join(ranked, [*per, "product"], "left")
+             .groupBy(*per, "cart", "added", "_n", "_place").agg(F.count(F.when(F.col("rank") < F.col("_place"), 1)).alias("_ahead")))
+    offered = ahead.filter((F.col("_place") - F.col("_ahead") <= k) & ~F.array_contains("cart", F.col("added")))
+    return offered.agg(F.sum("_n")).first()[0] or 0
+
+
 def best_seller_hits(cases: DataFrame, counts: DataFrame, k: int = 5) -> int:
     """Cases whose held-out item is among the k best sellers that the cart lacks.
 
     ``counts`` has product and count.  A cart of m items can only push the
     answer down to place k + m, so that many best sellers are enough.
     """
-    longest = cases.agg(F.coalesce(F.max(F.size("cart")), F.lit(0))).first()[0]
-    top = [r["product"] for r in counts.orderBy(F.col("count").desc(), "product").limit(k + longest).collect()]
-    if not top:
-        return 0
-    offered = F.slice(F.array_except(F.array(*map(F.lit, top)), F.col("cart")), 1, k)
-    return cases.filter(F.array_contains(offered, F.col("added"))).count()
+    order = [F.col("count").desc(), F.col("product")]
+    top = counts.orderBy(*order).limit(k + longest_cart(cases))
+    return hits_outside_cart(cases, top.withColumn("rank", F.row_number().over(Window.orderBy(*order))), k)
 
 
 def ranked_lists(ranked: DataFrame, key: str, item: str, score: str,

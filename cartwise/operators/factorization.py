@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.joins import broadcast_if_small
-from cartwise.functions.session import reliable_checkpoint
+from cartwise.functions.session import reliable_checkpoint, stored
 from cartwise.operators.prepare import user_item_ratings
 
 
@@ -118,11 +118,14 @@ def fit_als(matrix: DataFrame, rank: int = 10, max_iter: int = 10, reg: float =
     ``blocks`` defaults to what the size of the matrix and the cluster call for.
     """
     rating = {"proportion": "proportion_of_orders", "count": "historical_ordered_amount"}[weight]
+    ratings = matrix.select("user_id_int", "item_id", F.col(rating).cast("float"))
+    if not blocks:
+        # Counted here and read again by the fit.
+        ratings = stored(ratings, "ratings")
+        blocks = als_blocks(ratings)
     als = ALS(userCol="user_id_int", itemCol="item_id", ratingCol=rating, rank=rank, maxIter=max_iter,
               regParam=reg, alpha=alpha, implicitPrefs=True, coldStartStrategy="drop", seed=seed)
-    blocks = blocks or als_blocks(matrix)
-    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
-    return als.fit(matrix.select("user_id_int", "item_id", F.col(rating).cast("float")))
+    return als.setNumUserBlocks(blocks).setNumItemBlocks(blocks).fit(ratings)
 
 
 def _decode(recs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

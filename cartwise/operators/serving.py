@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.baskets import contains_item, first_occurrences, has_items
@@ -361,22 +361,39 @@ def list_products(catalog: DataFrame) -> DataFrame:
                           "product_slug", "category", "base_price")
 
 
+# Letters in the longest pieces by which product names are indexed.
+PIECE = 3
+
+
+def _pieces(text: Column) -> Column:
+    def from_letter(i: Column) -> Column:
+        # Near the end these are shorter, which makes them pieces as well.
+        return F.array(*[F.substring(text, i, F.lit(n)) for n in range(PIECE + 1)])
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(text)), from_letter)))
+
+
 def search_catalog(catalog: DataFrame, terms: Iterable[str], category: str | None = None) -> DataFrame:
-    """Case-insensitive literal substring search on display names, per search term.
+    """Case-insensitive literal substring search on display names, per distinct search term.
 
-    Each term is one filter over the catalog; rows keep the order of
-    ``list_products`` as ``position`` within the term.
+    Names are indexed by their pieces of up to three letters.  A term meets
+    only the names that hold its rarest piece (a short term is a piece
+    itself), and these are compared in full.  So all terms run in one plan.
+    Rows keep the order of ``list_products`` as ``position`` within the term.
     """
-    listed = list_products(catalog).drop("position")
     if category is not None:
-        listed = listed.filter(F.col("category") == category)
-    name = F.lower("product_name")
-    parts = [listed.filter(F.contains(name, F.lower(F.lit(t)))).withColumn("term", F.lit(t)) for t in terms]
-    if not parts:
-        return listed.limit(0).withColumn("term", F.lit("")).withColumn("position", F.lit(0))
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
+        catalog = catalog.filter(F.col("category") == category)
+    names = catalog.select("product_id", "product_name", "product_slug", "category", "base_price",
+                           F.lower("product_name").alias("_name"))
+    index = names.withColumn("_piece", F.explode(_pieces(F.col("_name"))))
+    wanted = catalog.sparkSession.createDataFrame([(t,) for t in dict.fromkeys(terms)], "term string")
+    wanted = wanted.withColumn("_term", F.lower("term"))
+    longest = F.least(F.length("_term"), F.lit(PIECE))
+    pieces = wanted.withColumn("_piece", F.explode(F.filter(_pieces(F.col("_term")), lambda p: F.length(p) == longest)))
+    held = index.groupBy("_piece").agg(F.count(F.lit(1)).alias("_held"))
+    rarest = (pieces.join(held, "_piece", "left").groupBy("term", "_term")
+              .agg(F.min_by("_piece", F.struct(F.coalesce("_held", F.lit(0)), "_piece")).alias("_piece")))
+    hits = index.join(rarest, "_piece").filter(F.contains("_name", "_term"))
     w = Window.partitionBy("term").orderBy("category", "product_name", "product_id")
     return hits.select("term", F.row_number().over(w).alias("position"), "product_id", "product_name",
                        "product_slug", "category", "base_price")
@@ -399,9 +416,13 @@ def lookup_profiles(user_ids: DataFrame, profiles: DataFrame) -> DataFrame:
     return ids.join(profiles.select("user_id", "primary_store", "store_visits", "total_orders"), "user_id", "left")
 
 
+def listed_users(live: DataFrame, limit: int = 20) -> DataFrame:
+    """The first users by id that have a live user list."""
+    return (live.filter(F.col("lookup_kind") == "user").select(F.col("lookup_key").alias("user_id"))
+            .distinct().orderBy("user_id").limit(limit))
+
+
 def list_users(live: DataFrame, profiles: DataFrame, limit: int = 20) -> DataFrame:
     """The first users by id that have a live user list, with store and order total."""
-    users = (live.filter(F.col("lookup_kind") == "user").select(F.col("lookup_key").alias("user_id"))
-             .distinct().orderBy("user_id").limit(limit))
-    out = users.join(profiles.select("user_id", "primary_store", "total_orders"), "user_id", "left")
+    out = listed_users(live, limit).join(profiles.select("user_id", "primary_store", "total_orders"), "user_id", "left")
     return out.orderBy("user_id")

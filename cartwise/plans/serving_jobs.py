@@ -141,8 +141,11 @@ def list_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def list_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 20 users with a live user list, with profile fields."""
-    profs = profiles.user_profiles(inputs.latest_orders(spark, tables_dir))
-    return serving.list_users(_live(spark, tables_dir), profs, LIST_USERS_LIMIT)
+    live = _live(spark, tables_dir)
+    # A correction can move an order to another user, so orders are narrowed once their versions are settled.
+    listed = F.broadcast(serving.listed_users(live, LIST_USERS_LIMIT))
+    orders = inputs.latest_orders(spark, tables_dir).join(listed, "user_id", "left_semi")
+    return serving.list_users(live, profiles.user_profiles(orders), LIST_USERS_LIMIT)
 
 
 def lookup_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

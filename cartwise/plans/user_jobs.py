@@ -140,6 +140,30 @@ def user_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fz.user_hit_rate(ranking, linked, inputs.DEFAULT.k)
 
 
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to offer known users: hits of four methods on the same held-out last items.
+
+    Every method learns from the training orders and offers five items outside
+    the cart: mined rules, best sellers, the user's own most ordered items, and
+    factorisation.  One row: cases, and each method's hits.
+    """
+    p = inputs.DEFAULT
+    mined = inputs.mine(spark, tables_dir)
+    matrix, items, users = fz.interaction_matrix(mined.train)
+    cases = stored(fz.link_holdout(prepare.holdout_last_item(mined.test), users, items), "linked-cases")
+    # Cart items are passed over, so lists are longer than what is offered.
+    length = p.k + baskets.longest_cart(cases)
+    usual = fz.user_top_items(prepare.user_item_ratings(mined.train), length)
+    model = fz.fit_als(matrix, p.als_rank, p.als_max_iter, p.als_reg, p.als_alpha, p.seed, p.als_weight)
+    preferred = stored(fz.recommend_for_users(model, cases, users, items, length), "preferred-items")
+    row = (cases.count(), baskets.rule_hit_rate(cases, mined.rules, p.k).first()["hits"],
+           baskets.best_seller_hits(cases, baskets.item_support(mined.train), p.k),
+           baskets.hits_outside_cart(cases, usual, p.k, ("user_id",)),
+           baskets.hits_outside_cart(cases, preferred, p.k, ("user_id",)))
+    return spark.createDataFrame(
+        [row], "cases bigint, rule_hits bigint, popular_hits bigint, usual_hits bigint, factor_hits bigint")
+
+
 def als_model_roundtrip(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """A fitted model saved with its mappings and reloaded; recommendations of the reloaded model.
 

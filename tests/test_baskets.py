@@ -1,6 +1,7 @@
 """Itemsets, rules, cart scoring and Hit@k on six small baskets, and against brute force."""
 
 import itertools
+import random
 from fractions import Fraction
 
 import pytest
@@ -45,6 +46,37 @@ def test_multi_consequent_rules(spark):
     assert got[(("b",), ("a", "c"))] == pytest.approx(0.5)
 
 
+@pytest.mark.parametrize("limit", [0.0, 0.4, 0.5, 0.7, 1.0])
+def test_consequents_grow_only_where_rules_hold(spark, limit):
+    rows = BASKETS + [["a", "b", "c", "d"], ["a", "b", "c", "d"], ["b", "d"]]
+    its = baskets.frequent_itemsets(train(spark, rows), 2).persist()
+    freq = brute_force(rows, 2)
+    want = {(a, tuple(x for x in s if x not in a)): f / freq[a]
+            for s, f in freq.items() for m in range(1, len(s)) for a in itertools.combinations(s, m) if f / freq[a] >= limit}
+    got = {(tuple(r["antecedent"]), tuple(r["consequent"])): r["confidence"]
+           for r in baskets.multi_consequent_rules(its, len(rows), limit).collect()}
+    assert got == want
+    if limit == 1.0:
+        assert all(size.filter("size(_rest) > 2").count() == 0 for size in baskets.consequent_levels(its, limit))
+
+
+def test_itemsets_of_one_item_give_no_rules(spark):
+    its = spark.createDataFrame([(["a"], 3)], "items array<string>, freq bigint")
+    assert baskets.multi_consequent_rules(its, 5).collect() == []
+    assert baskets.multi_consequent_rules(its.limit(0), 5).collect() == []
+
+
+def test_hits_outside_the_cart_match_lists_built_per_case(spark):
+    rng = random.Random(7)
+    ranked = {u: rng.sample("abcdefghij", rng.randint(0, 10)) for u in ("u1", "u2", "u3")}
+    cases = [(rng.choice(["u1", "u2", "u3", "u4"]), rng.sample("abcdefghij", rng.randint(0, 6)), rng.choice("abcdefghij")) for _ in range(300)]
+    want = sum(added in [p for p in ranked.get(u, []) if p not in cart][:2] for u, cart, added in cases)
+    lists = spark.createDataFrame([(u, p, n) for u, items in ranked.items() for n, p in enumerate(items, 1)], "user_id string, product string, rank int")
+    df = spark.createDataFrame(cases, "user_id string, cart array<string>, added string")
+    assert want > 20 and baskets.hits_outside_cart(df, lists, 2, ("user_id",)) == want
+    assert baskets.hits_outside_cart(df.limit(0), lists, 2, ("user_id",)) == 0
+
+
 def test_cart_scores_partial_match_and_penalty(spark):
     rules = baskets.association_rules(train(spark), 2, n=6)
     cs = carts(spark, [(["a"], "x"), (["b"], "x"), (["a", "b"], "x"), (["a", "d"], "x"), (["d"], "x"),

@@ -80,3 +80,26 @@ def test_recommendations_reach_frequent_buyers_favourites(spark, sf001):
     reached = recs.join(top3, ["user_id", "product"]).select("user_id").distinct()
     n = heavy.count()
     assert n > 0 and heavy.join(reached, "user_id").count() / n >= 0.4
+
+
+def test_models_are_compared_on_the_same_cases(spark, sf0001):
+    from collections import Counter, defaultdict
+
+    from cartwise.operators import prepare
+    from cartwise.plans import inputs, user_jobs
+
+    got = user_jobs.compare_models(spark, sf0001).first()
+    train, test = prepare.train_test(inputs.cleaned(spark, sf0001))
+    sold, bought = Counter(), defaultdict(Counter)
+    for r in train.collect():
+        sold.update(r["order_product_list"])
+        bought[r["user_id"]].update(r["order_product_list"])
+    cases = [c for c in prepare.holdout_last_item(test).collect() if c["user_id"] in bought and c["added"] in sold]
+
+    def hits(counts_of):
+        return sum(c["added"] in sorted((p for p in counts_of(c) if p not in c["cart"]), key=lambda p: (-counts_of(c)[p], p))[:5] for c in cases)
+
+    assert got["cases"] == len(cases) > 0
+    assert got["popular_hits"] == hits(lambda c: sold)
+    assert got["usual_hits"] == hits(lambda c: bought[c["user_id"]])
+    assert 0 < got["rule_hits"] <= len(cases) and got["factor_hits"] >= 0.15 * len(cases)

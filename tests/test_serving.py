@@ -120,3 +120,15 @@ def test_a_lone_object_is_no_list(spark):
     rows = [("item", "a", '{"consequent":"x","rule_score":1}'), ("item", "b", ' [{"product":"y","score":5.0E-4}]'), ("item", "c", "[")]
     live = spark.createDataFrame(rows, "lookup_kind string, lookup_key string, recommendations string")
     assert [tuple(r) for r in serving.parse_lookup(live).collect()] == [("item", "b", 1, "y", 0.0005)]
+
+
+def test_a_thousand_search_terms_run_in_one_plan(spark):
+    names = ["Brûlée Latte", "latte", "Iced  Latte", "Pie", "pi", "", None, "100% Juice", "ab_c", "aaaa", "İce Tea"]
+    catalog = spark.createDataFrame([(f"p{n}", name, f"s{n}", "c", 1.0) for n, name in enumerate(names)],
+                                    "product_id string, product_name string, product_slug string, category string, base_price double")
+    known = {name[a:b] for name in names if name for a in range(len(name)) for b in range(a, len(name) + 1)}
+    terms = sorted(known | {t.upper() for t in known if "İ" not in t} | {"%", "_", "latte pie", "aaaaa"} | {f"none{n}" for n in range(1000)})
+    hits = serving.search_catalog(catalog, [*terms, *terms[:5]])
+    got = sorted((r["term"], r["product_id"]) for r in hits.collect())
+    lower = dict(spark.createDataFrame([(t,) for t in {*terms, *filter(None, names), ""}], "t string").selectExpr("t", "lower(t)").collect())
+    assert got == sorted((t, f"p{n}") for t in terms for n, name in enumerate(names) if name is not None and lower[t] in lower[name])
