@@ -86,14 +86,15 @@ def join_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
     if n == 0:
         return shingles
     edges = band_edges(n)
-    home = len(edges) - 2
-    edges.append(_next_edge(edges[-1]))
+    band = home = len(edges) - 2
     out = [shingles[:0]]
-    # A set also visits the next band if its larger partners can lie there.
-    for band in (home, home + 1):
+    # A set also visits each later band in which larger partners of it can lie.
+    while band == home or n >= similarity * edges[band]:
         differ = most_different(2 * (edges[band + 1] - 1), similarity)
-        if differ > 0 and (band == home or n >= similarity * edges[band]):
+        if differ > 0:
             out.append(_strongest_segments(shingles, band, differ))
+        edges.append(_next_edge(edges[-1]))
+        band += 1
     return np.concatenate(out)
 
 
@@ -245,6 +246,8 @@ def near_duplicates(docs: DataFrame, similarity: float, width: int) -> DataFrame
     documents of their own here.  A row with a null doc_id only joins
     documents whose set equals its own.
     """
+    if not 0 < similarity <= 1:
+        raise ValueError(f"similarity must be above 0 and at most 1, got {similarity}")
     seen = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _sketch_documents(width, similarity),
         "doc_id long, n_shingles long, node long, keys array<long>, met array<long>"), "near-sketches")

@@ -53,7 +53,14 @@ def test_groups_equal_all_pairs(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_all_pairs(rows, 85, 4)
 
 
-@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_groups_of_loosely_similar_texts(spark):
+    # Short texts inside texts twice as long, which lie in a later size band.
+    rows = [(2 * k + half, " ".join(f"t{k}w{j}" for j in range((k % 9 + 4) * (2 - half))), 0, 0) for k in range(60) for half in (0, 1)]
+    got = near_duplicates(spark.createDataFrame(rows, DOCS).repartition(3), similarity=0.5, width=1).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_all_pairs(rows, 50, 1)
+
+
+@pytest.mark.parametrize("similarity", [0.3, 0.5, 0.65, 0.8, 0.85])
 def test_similar_sets_share_a_key(similarity):
     rng = np.random.default_rng(1)
     for _ in range(3000):
