@@ -103,3 +103,30 @@ def test_models_are_compared_on_the_same_cases(spark, sf0001):
     assert got["popular_hits"] == hits(lambda c: sold)
     assert got["usual_hits"] == hits(lambda c: bought[c["user_id"]])
     assert 0 < got["rule_hits"] <= len(cases) and got["factor_hits"] >= 0.15 * len(cases)
+
+
+def test_recommendations_for_some_users_are_theirs_among_all(spark):
+    m, um, im = planted(spark)
+    model = fz.fit_als(m, rank=2, max_iter=5, seed=42, blocks=2)
+    # Asked twice, known, and unknown.
+    asking = spark.createDataFrame([("u03",), ("u03",), ("u31",), ("nobody",)], "user_id string")
+    got = sorted(map(tuple, fz.recommend_for_users(model, asking, um, im, 3).collect()))
+    everyone = fz.recommend_all_users(model, um, im, 3).filter("user_id IN ('u03', 'u31')")
+    assert [r[:2] for r in got] == [(u, rank) for u in ("u03", "u31") for rank in (1, 2, 3)]
+    assert {(u, p): s for u, _, p, s in got} == pytest.approx({(r.user_id, r["product"]): r.score for r in everyone.collect()})
+
+
+def test_refit_takes_the_best_trial_and_all_orders(spark, tmp_path):
+    from cartwise.plans import user_jobs
+    from cartwise.sources.store import TableStore
+
+    orders = spark.createDataFrame([("u1", "o1", ["a", "b"]), ("u2", "o2", ["b"]), ("u3", "o3", ["c", "a"])],
+                                   "user_id string, order_id string, order_product_list array<string>")
+    trials = spark.createDataFrame([(1, 4, 2, 0.2), (2, 3, 1, 0.6), (3, 5, 2, 0.6)], "trial int, rank int, max_iter int, hit_at_k double")
+    store = TableStore(spark, str(tmp_path / "store"))
+    best, model, users, items = user_jobs.refit(orders, trials, store)
+    assert best["trial"] == 2 and model.rank == 3
+    assert sorted(map(tuple, users.collect())) == [("u1", 1), ("u2", 2), ("u3", 3)]
+    assert sorted(map(tuple, items.collect())) == [("a", 1), ("b", 2), ("c", 3)]
+    loaded, users, _ = fz.load_factor_model(spark, store.path("als_model"))
+    assert loaded.rank == 3 and loaded.userFactors.count() == users.count() == 3
