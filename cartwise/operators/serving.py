@@ -220,8 +220,8 @@ def _item_keys(anonymous: DataFrame) -> DataFrame:
 
 
 def entries_for_requests(keys: DataFrame, entries: DataFrame) -> DataFrame:
-    """Live entries of each request's keys: (request_id, pos, product, score)."""
-    return keys.join(entries, LOOKUP_KEY).select("request_id", "pos", "product", "score")
+    """Live entries of each request's keys: (request_id, lookup_kind, pos, product, score)."""
+    return keys.join(entries, LOOKUP_KEY).select("request_id", "lookup_kind", "pos", "product", "score")
 
 
 def entries_as_of(keys: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -235,7 +235,7 @@ def entries_as_of(keys: DataFrame, snapshots: DataFrame) -> DataFrame:
     until = F.lead("published_at").over(Window.partitionBy(*LOOKUP_KEY).orderBy("published_at"))
     entries = parse_entries(versions.withColumn("until", until), [*LOOKUP_KEY, "published_at", "until"])
     live = (F.col("requested_at") >= F.col("published_at")) & (F.col("until").isNull() | (F.col("requested_at") < F.col("until")))
-    return keys.join(entries, LOOKUP_KEY).filter(live).select("request_id", "pos", "product", "score")
+    return keys.join(entries, LOOKUP_KEY).filter(live).select("request_id", "lookup_kind", "pos", "product", "score")
 
 
 def known_user_recs(requests: DataFrame, entries: DataFrame, k: int = 5) -> DataFrame:
@@ -265,24 +265,40 @@ def lookup_hits(cases: DataFrame, entries: DataFrame, k: int = 5) -> int:
     return held_out.join(shown, ["request_id", "product"]).agg(F.sum("n")).first()[0] or 0
 
 
+def _wanted_lookups(checked: DataFrame) -> DataFrame:
+    """The lookups that answer each valid request: its user's list, or the list of each cart item."""
+    user = F.struct(F.lit("user").alias("lookup_kind"), F.col("user_id").alias("lookup_key"))
+    items = F.transform(first_occurrences(F.col("cart")),
+                        lambda i: F.struct(F.lit("item").alias("lookup_kind"), i.alias("lookup_key")))
+    wanted = F.when(F.col("mode") == "known", F.array(user)).otherwise(items)
+    return checked.filter("error IS NULL").select("request_id", _requested_at(checked), F.inline(wanted))
+
+
 def _answer(requests: DataFrame, resolve, k: int) -> DataFrame:
+    """Answers from the entries that ``resolve`` finds for (request_id, lookup_kind, lookup_key).
+
+    The requests are read twice: for the lookups they need, and to meet what
+    was found.  What one request finds is at most one list per cart item, so
+    its cart is taken out and the best are picked within that request's row.
+    """
     checked = request_errors(requests)
-    valid = checked.filter(F.col("error").isNull())
-    known = valid.filter(F.col("mode") == "known")
-    anon = valid.filter(F.col("mode") == "anonymous")
-    recs = (user_list_recs(known, resolve(_user_keys(known)), k)
-            .unionByName(merged_item_recs(anon, resolve(_item_keys(anon)), k)))
-    folded = recs.groupBy("request_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "product", "score"))).alias("_l"))
-    lists = folded.select("request_id",
-                          F.transform("_l", lambda x: x["product"]).alias("products"),
-                          F.transform("_l", lambda x: x["score"]).alias("_scores"))
+    of_user = F.col("lookup_kind") == "user"
+    # Each entry of a user's list keeps its place; item lists add up per product.
+    found = (resolve(_wanted_lookups(checked))
+             .groupBy("request_id", F.when(of_user, F.col("pos")).alias("pos"), "product")
+             .agg(F.max(F.when(of_user, F.col("score"))).alias("_listed"),
+                  F.sum(F.when(~of_user, F.col("score")).cast("decimal(38,18)")).cast("double").alias("_summed"))
+             .withColumn("score", F.coalesce("_listed", "_summed")))
+    lists = found.groupBy("request_id").agg(F.collect_list(
+        F.struct("pos", F.negative("score").alias("_order"), "product", "score")).alias("_found"))
+    fresh = F.filter("_found", lambda e: ~F.array_contains(F.col("cart"), e["product"]))
     source = (F.when(F.col("error").isNotNull(), F.lit(None).cast("string"))
               .when(F.col("mode") == "known", F.lit("als")).otherwise(F.lit("mba")))
-    out = checked.select("request_id", "mode", "error", source.alias("source")).join(lists, "request_id", "left")
+    out = checked.join(lists, "request_id", "left").select(
+        "request_id", "mode", source.alias("source"), "error", F.slice(F.array_sort(fresh), 1, k).alias("_best"))
     return out.select("request_id", "mode", "source", "error",
-                      F.coalesce("products", _empty_strings()).alias("products"),
-                      F.coalesce(round_4dp_array(F.col("_scores")), _empty_doubles()).alias("scores"))
+                      F.coalesce("_best.product", _empty_strings()).alias("products"),
+                      F.coalesce(round_4dp_array(F.col("_best.score")), _empty_doubles()).alias("scores"))
 
 
 def recommend_requests(requests: DataFrame, live: DataFrame, k: int = 5) -> DataFrame:

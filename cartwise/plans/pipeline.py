@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 DEMO_ORDERS_PER_USER = 50
 DEMO_STORES = 50
 DEMO_STATS_ORDERS = 500_000
+DEMO_RUN_ORDERS = 500_000
 
 
 def generate_demo_orders(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -150,7 +153,14 @@ RUN_TABLES = ("cleaned_orders", "user_item_ratings", "mba_train_dataset", "mba_t
               "user_profiles")
 
 
-def run_training(spark: SparkSession, tables_dir: str, store: TableStore, parallel: bool = True) -> DataFrame:
+def table_counts(store: TableStore, names: Iterable[str]) -> DataFrame:
+    """Rows of the named tables of a store, read back: table_name, row_count."""
+    return reduce(DataFrame.unionByName, [store.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(t).alias("table_name"), "row_count") for t in names])
+
+
+def train_and_publish(spark: SparkSession, raw: DataFrame, catalog: DataFrame, store: TableStore,
+                      parallel: bool = True) -> DataFrame:
     """Preparation, both model tasks and publishing, in dependency order, resumable.
 
     Each finished task is recorded in the store.  If the last run stopped
@@ -158,9 +168,6 @@ def run_training(spark: SparkSession, tables_dir: str, store: TableStore, parall
     tables.  Otherwise it starts a new run over the tables as they are now.
     The two model tasks depend only on preparation and run side by side.
     """
-    raw = inputs.raw_orders(spark, tables_dir)
-    catalog = inputs.catalog(spark, tables_dir)
-
     run = store.start_run("training")
 
     def step(name, fn):
@@ -182,12 +189,12 @@ def run_training(spark: SparkSession, tables_dir: str, store: TableStore, parall
             step(n, fn)
     step("publish", lambda: publish_task(spark, catalog, store))
     store.finish_run("training", run)
-    parts = [store.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(t).alias("table_name"), "row_count") for t in RUN_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return table_counts(store, RUN_TABLES)
+
+
+def run_training(spark: SparkSession, tables_dir: str, store: TableStore, parallel: bool = True) -> DataFrame:
+    """``train_and_publish`` over the landed orders and the catalog of a folder of tables."""
+    return train_and_publish(spark, inputs.raw_orders(spark, tables_dir), inputs.catalog(spark, tables_dir), store, parallel)
 
 
 def training_run(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -195,3 +202,28 @@ def training_run(spark: SparkSession, tables_dir: str, store: TableStore | None
     if store is None:
         store = TableStore(spark, f"{default_store(spark).root}/training_run/{source_tag(tables_dir)}")
     return run_training(spark, tables_dir, store)
+
+
+DEMO_RUN_TABLES = ("raw_orders", "cleaned_orders", "product_catalog", "als_recommendations", "mba_recommendations",
+                   "user_profiles")
+
+
+def demo_training_run(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                      n_orders: int = DEMO_RUN_ORDERS) -> DataFrame:
+    """A demo shop from start to end: its orders are generated, cleaned, trained on and published.
+
+    Catalog and affinities are the given ones.  Generated tables are written
+    before anything reads them, and a run that stopped goes on with them and
+    with its first unfinished task.  Returns the rows of six of the tables.
+    """
+    store = store or TableStore(spark, f"{default_store(spark).root}/demo_run/{source_tag(tables_dir)}")
+    run = store.start_run("demo")
+    if not store.is_done("generate", run):
+        catalog = store.write("product_catalog", build_catalog(inputs.catalog(spark, tables_dir), "product_id"))
+        store.write("raw_orders", generate_orders(
+            spark, catalog, inputs.read_table(spark, tables_dir, "category_affinity"), n_orders,
+            max(1, n_orders // DEMO_ORDERS_PER_USER), DEMO_STORES, dt.date(2026, 6, 30), inputs.DEFAULT.seed))
+        store.mark_done("generate", run)
+    train_and_publish(spark, load_orders(store.read("raw_orders")), store.read("product_catalog"), store)
+    store.finish_run("demo", run)
+    return table_counts(store, DEMO_RUN_TABLES)

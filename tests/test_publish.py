@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.plans import pipeline
-from cartwise.plans.pipeline import EMBEDDED_DRIVER, RUN_TABLES, run_training
+from cartwise.plans.pipeline import EMBEDDED_DRIVER, RUN_TABLES, demo_training_run, run_training
 from cartwise.sources.serving_store import PublishKeyError, publish_table, read_published, table_row_counts
 from cartwise.sources.store import TableStore
 from tests.conftest import data_dir
@@ -57,3 +57,13 @@ def test_training_run_resumes_when_stopped_and_starts_anew_when_finished(spark,
     new.write.mode("append").parquet(f"{tables}/raw_orders.parquet")
     second = {r["table_name"]: r["row_count"] for r in run_training(spark, tables, store).collect()}
     assert second["cleaned_orders"] == first["cleaned_orders"] + 1
+
+
+def test_demo_run_counts_what_it_generated(spark, sf0001, tmp_path):
+    store = TableStore(spark, str(tmp_path / "demo"))
+    got = {r["table_name"]: r["row_count"] for r in demo_training_run(spark, sf0001, store, n_orders=5000).collect()}
+    catalog = spark.read.parquet(f"{sf0001}/product_catalog.parquet")
+    assert got["raw_orders"] == got["cleaned_orders"] == 5000 and got["product_catalog"] == catalog.count()
+    assert got["als_recommendations"] == got["user_profiles"] == 100
+    assert 0 < got["mba_recommendations"] <= catalog.select("product_slug").distinct().count()
+    assert store.pointer("_runs/demo")["finished"]

@@ -132,3 +132,22 @@ def test_a_thousand_search_terms_run_in_one_plan(spark):
     got = sorted((r["term"], r["product_id"]) for r in hits.collect())
     lower = dict(spark.createDataFrame([(t,) for t in {*terms, *filter(None, names), ""}], "t string").selectExpr("t", "lower(t)").collect())
     assert got == sorted((t, f"p{n}") for t in terms for n, name in enumerate(names) if name is not None and lower[t] in lower[name])
+
+
+def test_requests_are_read_twice_and_users_keep_their_order(spark, tmp_path):
+    later = T + dt.timedelta(days=1)
+    # Made-up lists: one names a product twice, one version comes after the requests.
+    extra = [("user", "u3", '[{"product":"z","score":0.1},{"product":"y","score":0.9},{"product":"z","score":0.3}]', T),
+             ("user", "u3", "[]", later), ("item", "d", '[{"consequent":"b","rule_score":2.0}]', later)]
+    folder = str(tmp_path / "requests")
+    more = spark.createDataFrame([("r13", "known", "u3", ["x"], T + dt.timedelta(hours=1)),
+                                  ("r14", "anonymous", "u3", ["d", "a"], T + dt.timedelta(hours=1)),
+                                  ("r15", "anonymous", None, ["d"], later)], requests(spark).schema)
+    requests(spark).unionByName(more).write.parquet(folder)
+    asked = spark.read.parquet(folder)
+    result = serving.recommend_requests_as_of(asked, snapshots(spark, extra))
+    assert result._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2
+    got = {r["request_id"]: (r["products"], r["scores"]) for r in result.collect()}
+    assert len(got) == 15
+    assert got["r13"] == (["z", "y", "z"], [0.1, 0.9, 0.3])
+    assert got["r14"] == (["b", "c"], [0.6, 0.6]) and got["r15"] == (["b"], [2.0])
