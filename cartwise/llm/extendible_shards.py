@@ -2,9 +2,10 @@
 
 A shard is a bucket of documents whose key hashes share their first bits.  It
 starts on few bits; only buckets above the byte limit are split on one more
-bit, until all fit.  The directory then has one entry per prefix of the
-longest length in use and points each to its bucket, so documents find their
-shard with a single equi-join on a hash prefix.
+bit, until all fit.  The directory has one entry per prefix of the length that
+splitting began with.  An entry lists the buckets it was split into, so the
+directory is never larger than the number of buckets, however deep a few of
+them are, and documents find their shard with a single equi-join.
 """
 
 from __future__ import annotations
@@ -26,14 +27,14 @@ def _prefix(key: Column, bits: int) -> Column:
 
 
 def split_buckets(sized: DataFrame, limit: int) -> tuple[DataFrame, int]:
-    """The buckets of extendible hashing and the length of the longest prefix.
+    """The buckets of extendible hashing and the length of the shortest prefix.
 
     ``sized`` has ``key`` (the hashed key) and ``n_bytes``.  Buckets come as
     (prefix, depth, shard_bytes).  Each pass reads only the rows of the
     buckets still too large.  A bucket of one key value cannot be split.
     """
     total = sized.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
-    depth = max(0, math.floor(math.log2(max(1, total / limit))) - 1)
+    first = depth = max(0, math.floor(math.log2(max(1, total / limit))) - 1)
     rows, done = sized, []
     while True:
         buckets = stored(rows.groupBy(_prefix(F.col("key"), depth).alias("prefix"))
@@ -50,7 +51,7 @@ def split_buckets(sized: DataFrame, limit: int) -> tuple[DataFrame, int]:
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out, depth
+    return out, first
 
 
 def assign_shards(docs: DataFrame, limit: int, seed: int = 5) -> DataFrame:
@@ -67,12 +68,12 @@ def assign_shards(docs: DataFrame, limit: int, seed: int = 5) -> DataFrame:
                                key.alias("key")), "shard-sizes")
     bits = lambda prefix, depth: F.expr(f"right(lpad(bin({prefix}), {KEY_BITS}, '0'), {depth})")
     small = sized.filter(F.col("n_bytes") <= limit)
-    buckets, longest = split_buckets(small.select("key", "n_bytes"), limit)
-    first = F.expr(f"shiftleft(prefix, {longest} - depth)")
-    directory = (buckets.withColumn("entry", F.explode(F.sequence(first, first + F.expr(f"shiftleft(1L, {longest} - depth)") - 1)))
-                 .select("entry", bits("prefix", "depth").alias("shard"), "shard_bytes"))
-    placed = (small.withColumn("entry", _prefix(F.col("key"), longest)).join(directory, "entry")
-              .select("doc_id", "n_bytes", "shard", "shard_bytes"))
+    buckets, length = split_buckets(small.select("key", "n_bytes"), limit)
+    directory = (buckets.groupBy(F.expr(f"shiftright(prefix, depth - {length})").alias("entry"))
+                 .agg(F.collect_list(F.struct("prefix", "depth", bits("prefix", "depth").alias("shard"), "shard_bytes")).alias("buckets")))
+    own = F.expr(f"filter(buckets, b -> shiftright(key, {KEY_BITS} - b.depth) = b.prefix)[0]")
+    placed = (small.withColumn("entry", _prefix(F.col("key"), length)).join(directory, "entry").withColumn("own", own)
+              .select("doc_id", "n_bytes", "own.shard", "own.shard_bytes"))
     alone = (sized.filter(F.col("n_bytes") > limit)
              .select("doc_id", "n_bytes", bits("key", str(KEY_BITS)).alias("shard"),
                      F.sum("n_bytes").over(Window.partitionBy("key")).alias("shard_bytes")))
