@@ -1,6 +1,7 @@
 """Market-basket analysis: frequent itemsets, rules, cart scoring and Hit@k.
 
-Itemsets come from Spark's parallel FP-growth.  Scoring a cart against the
+Itemsets grow item by item over distinct baskets, each with its number of
+orders, so a large table costs little more than finding those.  Scoring a cart against the
 rules is an overlap join (a rule applies when its antecedent shares at least
 one item with the cart), which Spark would plan as a nested-loop join; here
 both sides are exploded to one row per item and joined on the item, keeping
@@ -11,7 +12,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,24 +32,37 @@ def item_support(cleaned: DataFrame, basket: str = "order_product_list") -> Data
 
 
 def frequent_itemsets(train: DataFrame, min_count: int, n: int | None = None,
-                      basket: str = "order_product_list", partitions: int | None = None) -> DataFrame:
+                      basket: str = "order_product_list") -> DataFrame:
     """Every itemset held by at least ``min_count`` baskets, items sorted.
 
-    ``n`` is the number of baskets (counted when not given).  FP-growth takes a
-    fraction, so the threshold is passed as (min_count - 0.5) / n, which
-    rounds up to exactly ``min_count`` baskets.
+    ``n`` is the number of baskets (counted when not given).  As in FP-growth,
+    each frequent itemset keeps the items that follow it in the baskets that
+    hold it, and the next level grows from those alone.  Equal remainders are
+    one row with a count, so neither memory nor shuffles follow the number of
+    baskets, and items that are not frequent after an itemset leave it at once.
     """
     spark = train.sparkSession
-    data = train.select(F.array_distinct(basket).alias("items"))
     if n is None:
-        n = data.count()
+        n = train.count()
     if n == 0 or min_count > n:
         return spark.createDataFrame([], "items array<string>, freq bigint")
-    fp = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=0.0)
-    if partitions:
-        fp = fp.setNumPartitions(partitions)
-    model = fp.fit(data)
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+    level = stored(train.select(F.array_sort(F.array_distinct(basket)).alias("rest"))
+                   .groupBy("rest").agg(F.count(F.lit(1)).alias("n"))
+                   .select(F.array().cast("array<string>").alias("items"), "rest", "n"), "distinct-baskets")
+    found = []
+    while True:
+        counts = stored(level.select("items", F.explode("rest").alias("item"), "n").groupBy("items", "item")
+                        .agg(F.sum("n").alias("freq")).filter(F.col("freq") >= min_count), "itemset-counts")
+        found.append(counts.select(F.array_append("items", F.col("item")).alias("items"), "freq"))
+        following = counts.groupBy("items").agg(F.collect_set("item").alias("following"))
+        kept = (level.join(broadcast_if_small(following), "items")
+                .select("items", F.array_intersect("rest", "following").alias("rest"), "n").filter(F.size("rest") > 1))
+        grown = kept.select("items", "rest", "n", F.posexplode("rest").alias("at", "item")).filter(F.col("at") + 1 < F.size("rest"))
+        level = stored(grown.select(F.array_append("items", F.col("item")).alias("items"),
+                                    F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "n")
+                       .groupBy("items", "rest").agg(F.sum("n").alias("n")), "itemset-remainders")
+        if level.isEmpty():
+            return reduce(DataFrame.unionByName, found)
 
 
 def rules_from_itemsets(itemsets: DataFrame, n: int, min_confidence: float = 0.0) -> DataFrame:

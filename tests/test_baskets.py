@@ -143,3 +143,23 @@ def test_itemsets_match_brute_force(spark, rows, min_count):
     for r in rules:
         s = tuple(sorted(r["antecedent"] + [r["consequent"]]))
         assert r["confidence"] == pytest.approx(float(Fraction(bf[s], bf[tuple(r["antecedent"])])))
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """Row counts of the tables that basket operators store."""
+    rows, stored = [], baskets.stored
+
+    def counted(df, purpose):
+        out = stored(df, purpose)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(baskets, "stored", counted)
+    return rows
+
+
+def test_mining_works_on_distinct_baskets(spark, stored_rows):
+    its = {tuple(r["items"]): r["freq"] for r in baskets.frequent_itemsets(train(spark, BASKETS * 50), 100).collect()}
+    assert its == {s: 50 * f for s, f in brute_force(BASKETS, 2).items()}
+    assert stored_rows and max(stored_rows) <= 7
