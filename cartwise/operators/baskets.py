@@ -25,9 +25,11 @@ METRICS = ("confidence", "lift")
 
 def item_support(cleaned: DataFrame, basket: str = "order_product_list") -> DataFrame:
     """Baskets holding each item and their share of all baskets."""
-    counts = (cleaned.select(F.explode(F.array_distinct(basket)).alias("product"))
-              .groupBy("product").agg(F.count(F.lit(1)).alias("count")))
-    n = cleaned.count()
+    # Equal baskets are counted once, so the orders are read once for both the items and the total.
+    same = stored(cleaned.select(F.array_sort(F.array_distinct(basket)).alias("items")).groupBy("items")
+                  .agg(F.count(F.lit(1)).alias("n")), "distinct-baskets")
+    n = same.agg(F.sum("n")).first()[0] or 0
+    counts = same.select(F.explode("items").alias("product"), "n").groupBy("product").agg(F.sum("n").alias("count"))
     return counts.select("product", "count", (F.col("count") / F.lit(n)).alias("support"))
 
 

@@ -163,3 +163,9 @@ def test_mining_works_on_distinct_baskets(spark, stored_rows):
     its = {tuple(r["items"]): r["freq"] for r in baskets.frequent_itemsets(train(spark, BASKETS * 50), 100).collect()}
     assert its == {s: 50 * f for s, f in brute_force(BASKETS, 2).items()}
     assert stored_rows and max(stored_rows) <= 7
+
+
+def test_support_reads_orders_once(spark, stored_rows):
+    got = {r["product"]: (r["count"], r["support"]) for r in baskets.item_support(train(spark, BASKETS * 50 + [["a", "a"]])).collect()}
+    assert got == {"a": (251, 251 / 301), "b": (200, 200 / 301), "c": (200, 200 / 301), "d": (50, 50 / 301)}
+    assert stored_rows == [6]
