@@ -10,6 +10,7 @@ one row per cart and rule: the one joined on their smallest shared item.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -194,6 +195,21 @@ def top_k_per_key(scored: DataFrame, key: str, item: str, score: str, k: int) ->
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
+def _scored_once(carts: DataFrame, key: str, cart: str, carry: tuple[str, ...],
+                 recommend: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``recommend`` offers for each cart, computed once for all carts with the same items.
+
+    ``recommend`` takes the different carts (_case, _items) and returns ranked
+    rows with _case; every cart then gets the list of its items.
+    """
+    carts = stored(carts.select(key, *carry, F.array_sort(cart).alias("_items")), "carts")
+    different = stored(carts.select("_items").distinct().withColumn("_case", F.monotonically_increasing_id()), "different-carts")
+    ranked = recommend(different)
+    entry = F.struct(*[c for c in ranked.columns if c != "_case"])
+    lists = different.join(ranked.groupBy("_case").agg(F.collect_list(entry).alias("_offers")), "_case").drop("_case")
+    return carts.join(lists, "_items").select(key, *carry, F.inline("_offers"))
+
+
 def recommend_for_carts(carts: DataFrame, rules: DataFrame, k: int = 5, metric: str = "confidence",
                         key: str = "order_id", cart: str = "cart",
                         carry: tuple[str, ...] = ()) -> DataFrame:
@@ -202,10 +218,12 @@ def recommend_for_carts(carts: DataFrame, rules: DataFrame, k: int = 5, metric:
     Output: key, rank, consequent, rule_score (plus carried columns).  The
     best-rule step is a grouped max, which aggregates before its shuffle.
     """
-    pairs = match_rules(carts, rules, key, cart, (metric,), carry)
-    best = pairs.groupBy(key, *carry, "consequent").agg(F.max("rule_score").alias("rule_score"))
-    ranked = top_k_per_key(best, key, "consequent", "rule_score", k)
-    return ranked.select(key, "rank", *carry, "consequent", "rule_score")
+    def recommend(different: DataFrame) -> DataFrame:
+        pairs = match_rules(different, rules, "_case", "_items", (metric,))
+        best = pairs.groupBy("_case", "consequent").agg(F.max("rule_score").alias("rule_score"))
+        return top_k_per_key(best, "_case", "consequent", "rule_score", k)
+
+    return _scored_once(carts, key, cart, carry, recommend).select(key, "rank", *carry, "consequent", "rule_score")
 
 
 def recommend_from_sets(carts: DataFrame, rules: DataFrame, k: int = 5, key: str = "order_id") -> DataFrame:
@@ -216,9 +234,13 @@ def recommend_from_sets(carts: DataFrame, rules: DataFrame, k: int = 5, key: str
     many propose the item).
     """
     single = rules.select("antecedent", F.explode("consequent").alias("consequent"), "confidence", "lift")
-    best = match_rules(carts, single, key).groupBy(key, "consequent").agg(
-        F.max("rule_score").alias("rule_score"), F.count(F.lit(1)).alias("rules"))
-    return top_k_per_key(best, key, "consequent", "rule_score", k).select(key, "rank", "consequent", "rule_score", "rules")
+
+    def recommend(different: DataFrame) -> DataFrame:
+        best = match_rules(different, single, "_case", "_items").groupBy("_case", "consequent").agg(
+            F.max("rule_score").alias("rule_score"), F.count(F.lit(1)).alias("rules"))
+        return top_k_per_key(best, "_case", "consequent", "rule_score", k)
+
+    return _scored_once(carts, key, "cart", (), recommend).select(key, "rank", "consequent", "rule_score", "rules")
 
 
 def longest_cart(cases: DataFrame) -> int:

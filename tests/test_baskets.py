@@ -169,3 +169,22 @@ def test_support_reads_orders_once(spark, stored_rows):
     got = {r["product"]: (r["count"], r["support"]) for r in baskets.item_support(train(spark, BASKETS * 50 + [["a", "a"]])).collect()}
     assert got == {"a": (251, 251 / 301), "b": (200, 200 / 301), "c": (200, 200 / 301), "d": (50, 50 / 301)}
     assert stored_rows == [6]
+
+
+def test_equal_carts_are_scored_once(spark, monkeypatch):
+    scored, match = [], baskets.match_rules
+
+    def counted(carts, *args, **more):
+        scored.append(carts.count())
+        return match(carts, *args, **more)
+
+    monkeypatch.setattr(baskets, "match_rules", counted)
+    its = baskets.frequent_itemsets(train(spark), 2, 6)
+    cases = carts(spark, [(["a", "b"], "c"), (["b", "a"], "c"), (["a"], "b"), (["a", "b"], "d")])
+    one = baskets.recommend_for_carts(cases, baskets.rules_from_itemsets(its, 6)).collect()
+    many = baskets.recommend_from_sets(cases, baskets.multi_consequent_rules(its, 6)).collect()
+    assert scored == [2, 2]
+    for rows in (one, many):
+        lists = {c: [(r["rank"], r["consequent"], r["rule_score"]) for r in rows if r["order_id"] == c] for c in ("c0", "c1", "c2", "c3")}
+        assert lists["c0"] == lists["c1"] == lists["c3"] and [x[1] for x in lists["c0"]] == ["c"]
+        assert [x[1] for x in lists["c2"]] == ["b", "c"]
