@@ -130,3 +130,9 @@ def test_refit_takes_the_best_trial_and_all_orders(spark, tmp_path):
     assert sorted(map(tuple, items.collect())) == [("a", 1), ("b", 2), ("c", 3)]
     loaded, users, _ = fz.load_factor_model(spark, store.path("als_model"))
     assert loaded.rank == 3 and loaded.userFactors.count() == users.count() == 3
+
+
+def test_item_blocks_do_not_follow_the_ratings(spark, monkeypatch):
+    monkeypatch.setattr(fz, "RATINGS_PER_BLOCK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    assert fz.als_blocks(spark.range(10_000)) == (1_000, max(2, cores))
