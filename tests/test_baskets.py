@@ -188,3 +188,11 @@ def test_equal_carts_are_scored_once(spark, monkeypatch):
         lists = {c: [(r["rank"], r["consequent"], r["rule_score"]) for r in rows if r["order_id"] == c] for c in ("c0", "c1", "c2", "c3")}
         assert lists["c0"] == lists["c1"] == lists["c3"] and [x[1] for x in lists["c0"]] == ["c"]
         assert [x[1] for x in lists["c2"]] == ["b", "c"]
+
+
+def test_hit_rates_score_a_cart_once_for_all_held_out_items(spark, stored_rows):
+    rules = baskets.rules_from_itemsets(baskets.frequent_itemsets(train(spark), 2, 6), 6)
+    stored_rows.clear()
+    row = baskets.rule_hit_rate(carts(spark, [(["a", "b"], "c"), (["b", "a"], "d"), (["a", "b"], "e"), (["x"], "a")]), rules).first()
+    assert stored_rows == [2]
+    assert (row["hits"], row["covered"], row["total"]) == (1, 3, 4)
