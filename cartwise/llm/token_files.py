@@ -39,7 +39,7 @@ FOOTER_BYTES = struct.calcsize(FOOTER)
 # The dictionary is trained on this many documents; it affects file sizes only.
 DICTIONARY_DOCS = 2_000
 DICTIONARY_BYTES = 64 * 1024
-# Encoded words that a Python worker remembers, and the longest of them, so that they take some 200 MB at most.
+# Encoded words that a Python worker remembers, and the longest of them, so that they take some 250 MB at most.
 CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 # Seconds without a further task after which a worker forgets them.
@@ -50,17 +50,19 @@ class WordEncoder(dict):
     """Serialised ids of words, encoded by a tokenizer that never joins words.
 
     Encodes a text piece by piece between blanks and line feeds, and each
-    distinct piece once.  Suits tokenizers that drop white space.
+    distinct piece once, as long as it remembers fewer than ``limit``.  Suits
+    tokenizers that drop white space.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, limit: int = CACHED_WORDS):
         super().__init__()
+        self.limit = limit
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
-        if len(self) < CACHED_WORDS and len(word) <= CACHED_LENGTH:
+        if len(self) < self.limit and len(word) <= CACHED_LENGTH:
             self[word] = ids
         return ids
 
@@ -69,19 +71,19 @@ class WordEncoder(dict):
 
 
 # One encoder per Python worker, so that tasks that follow each other share the words seen.
-_ENCODERS: dict[str, WordEncoder] = {}
+_ENCODERS: dict[tuple[str, int], WordEncoder] = {}
 
 
 _forget: threading.Timer | None = None
 
 
-def _encoder(tokenizer_json: str) -> WordEncoder:
+def _encoder(tokenizer_json: str, limit: int) -> WordEncoder:
     if _forget:
         _forget.cancel()
-    key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
+    key = hashlib.sha256(tokenizer_json.encode()).hexdigest(), limit
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(tokenizer_json)
+        _ENCODERS[key] = WordEncoder(tokenizer_json, limit)
     return _ENCODERS[key]
 
 
@@ -105,14 +107,14 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int) -> bytes
         return b""
 
 
-def _write_partition(folder: str, tokenizer_json: str, end_id: int, dictionary: bytes):
+def _write_partition(folder: str, tokenizer_json: str, end_id: int, dictionary: bytes, cached_words: int):
     """Arrow function that writes its partition as one token file and returns a row about it.
 
     The file's name is new in every attempt: a repeated or lost task leaves at
     most a file that no row names.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json, cached_words)
         end = np.array([end_id], encoder.dtype).tobytes()
         frames = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
         store, root = fs.FileSystem.from_uri(folder)
@@ -140,14 +142,16 @@ def _write_partition(folder: str, tokenizer_json: str, end_id: int, dictionary:
     return run
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int,
+                      cached_words: int = CACHED_WORDS) -> DataFrame:
     """Encodes ``docs`` into token files in ascending order of doc_id.
 
     ``folder`` must be on storage that all executors share.  ``end_id`` follows
     each document; a null text is an empty one.  Documents without an id come
     first, rows with the same id stay together, and equal ids are ordered by
-    text.  Returns one row per file, in order: part, file, n_docs, n_tokens,
-    start (ids in the files before it).
+    text.  Each worker remembers up to ``cached_words`` encoded words: fewer
+    take less memory and more time.  Returns one row per file, in order: part,
+    file, n_docs, n_tokens, start (ids in the files before it).
     """
     dictionary = train_dictionary(docs, tokenizer_json, end_id)
     store, root = fs.FileSystem.from_uri(folder)
@@ -156,7 +160,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         out.write(dictionary)
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", "text"))
-    files = stored(ordered.mapInArrow(_write_partition(folder, tokenizer_json, end_id, dictionary),
+    files = stored(ordered.mapInArrow(_write_partition(folder, tokenizer_json, end_id, dictionary, cached_words),
                                       "part long, file string, n_docs long, n_tokens long"), "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
@@ -215,7 +219,8 @@ def read_token_index(files: DataFrame, folder: str) -> DataFrame:
     return spread.select("file", "start").mapInArrow(_read_files(folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None) -> DataFrame:
+def token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None,
+                cached_words: int = CACHED_WORDS) -> DataFrame:
     """Writes ``docs`` as token files and returns the index read back from them.
 
     Without a ``folder`` the files go to a new one in the shared checkpoint folder.
@@ -223,4 +228,4 @@ def token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str |
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
     folder = folder or scratch_path(docs.sparkSession, "tokens")
-    return read_token_index(write_token_files(docs, folder, tokenizer_json, end_id), folder)
+    return read_token_index(write_token_files(docs, folder, tokenizer_json, end_id, cached_words), folder)

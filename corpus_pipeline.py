@@ -14,6 +14,10 @@ from cartwise.functions.session import scratch_path
 from cartwise.llm import benchmark_leaks, jobs, parity_join, source_mixing, token_files, toxicity
 from cartwise.sources.tables import read_table
 
+# Encoded words that a Python worker remembers.  The stages before leave their executors
+# less memory than token files have when they are written alone.
+CACHED_WORDS = 400_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity grammar does not reject."""
@@ -37,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token files of the corpus, and what they hold of each document."""
-    return token_files.token_files(docs, jobs.tokenizer_path(), jobs.END_ID)
+    return token_files.token_files(docs, jobs.tokenizer_path(), jobs.END_ID, cached_words=CACHED_WORDS)
 
 
 STAGES = [

@@ -2,12 +2,15 @@
 
 import os
 import random
+import sys
 import tempfile
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cartwise.llm.token_files import TokenFile, WordEncoder, read_token_index, write_token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -24,6 +27,16 @@ def test_word_by_word_equals_whole_text():
         assert np.frombuffer(encoder.encode(text, b""), encoder.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_words_remembered_in_the_pipeline_take_little_memory():
+    with open(PATH, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read(), corpus_pipeline.CACHED_WORDS)
+    encoder.tokenizer = SimpleNamespace(encode=lambda word, add_special_tokens: SimpleNamespace(ids=[1, 2]))
+    # Words made up for this test, all different.
+    for k in range(1_100_000):
+        encoder.encode(f"word{k:07d}", b"")
+    assert sys.getsizeof(encoder) + sum(sys.getsizeof(w) + sys.getsizeof(ids) for w, ids in encoder.items()) < 70e6
+
+
 def test_round_trip_and_single_documents(spark):
     rng = random.Random(3)
     texts = [None, "", "long " * 30_000] + [" ".join(rng.choices(["some", "Words", "and\nmore", "ünï"], k=rng.randint(1, 90)))
